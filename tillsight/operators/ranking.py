@@ -12,7 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillsight.session import shuffle_partitions
+from tillsight.session import checkpoint_dir, shuffle_partitions
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint rows whose range-partition id is read by two plan branches.
+
+    The id comes from ``spark_partition_id()``, which Spark may evaluate
+    again in each branch; a reliable checkpoint (shared storage named by
+    ``spark.checkpoint.dir``) fixes it once and also cuts the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _order(cols: list) -> list[Column]:
@@ -41,9 +52,11 @@ def positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = No
                 .withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *groups).orderBy(*order)
     local = ranged.withColumn("_rn", F.row_number().over(w))
-    aggs = [F.count(F.lit(1)).alias("_bn")]
     if sum_col:
         local = local.withColumn("_rs", F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    local = _materialize(local)
+    aggs = [F.count(F.lit(1)).alias("_bn")]
+    if sum_col:
         aggs.append(F.sum(sum_col).alias("_bs"))
     totals = local.groupBy("_b", *groups).agg(*aggs)
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +89,7 @@ def value_positions(df: DataFrame, value_col: str, group_cols: list[str] | None
     ranged = (counts.repartitionByRange(n_buckets, *[F.col(g) for g in groups], F.col(value_col))
                     .withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *groups).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_cb", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    local = _materialize(ranged.withColumn("_cb", F.coalesce(F.sum("c").over(w), F.lit(0))))
     totals = local.groupBy("_b", *groups).agg(F.sum("c").alias("_bn"))
     wo = Window.partitionBy(*groups).orderBy("_b")
     offsets = (totals
