@@ -8,6 +8,12 @@ from pyspark.sql import Column, functions as F
 # Invoice timestamps come in these two export formats.
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
 
+# Shape of text each format can parse; checked first so that parsing rarely fails.
+FORMAT_SHAPES = {
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "M/d/yyyy H:mm": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+}
+
 # Smallest double step above 1.0; reconstruction errors are floored here before log10.
 MACHINE_EPSILON = 2.220446049250313e-16
 
@@ -19,7 +25,11 @@ def strip_ws(c: Column) -> Column:
 
 def parse_timestamp(c: Column, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
     """Parse text with the first matching format; impossible dates and junk give null."""
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
+    parsed = [
+        F.when(c.rlike(FORMAT_SHAPES[fmt]), F.try_to_timestamp(c, F.lit(fmt))) if fmt in FORMAT_SHAPES
+        else F.try_to_timestamp(c, F.lit(fmt))
+        for fmt in formats
+    ]
     return F.coalesce(*parsed).cast("timestamp_ntz")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillsight.operators.ranking import tie_average_percent_ranks
+from tillsight.session import checkpoint_dir
 
 FEATURE_COLUMNS = ["tx_count", "spend_sum", "item_qty_sum", "recency_days", "basket_size_mean", "rfm_score"]
 
@@ -77,7 +78,13 @@ def customer_features_exact(clean: DataFrame, spend: Column | None = None, favor
     the largest first. Because that rank already favours recent buyers,
     ``1 − r`` rewards stale ones; ``favor_recent=True`` uses r instead.
     """
-    base = with_recency(customer_rollup(clean, spend)).select(
+    rollup = customer_rollup(clean, spend)
+    # The customer rollup is read by the recency anchor, the ranks and the final
+    # join; checkpointing it (customer grain, far smaller than lines) keeps the
+    # line-level scan and cleaning to a single pass.
+    checkpoint_dir(clean.sparkSession)
+    rollup = rollup.checkpoint(eager=True)
+    base = with_recency(rollup).select(
         "customer_id", "tx_count", "spend_exact",
         F.col("spend_exact").cast("double").alias("spend_sum"),
         "item_qty_sum", "recency_days",

@@ -26,6 +26,20 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Up to this many rows, one task numbers them with a plain window; beyond it
+# the range-partitioned path spreads the work over many tasks. The session
+# setting ``spark.tillsight.singleTaskRows`` overrides it.
+SINGLE_TASK_ROWS = 2_000_000
+SINGLE_TASK_CONF = "spark.tillsight.singleTaskRows"
+
+
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (stops counting past the limit)."""
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_ROWS)))
+    return df.limit(limit + 1).count() <= limit
+
+
 def _order(cols: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -48,6 +62,12 @@ def positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = No
     spark = df.sparkSession
     n_buckets = n_buckets or shuffle_partitions(spark)
     order = _order(order_cols)
+    if fits_one_task(df):
+        w = Window.partitionBy(*groups).orderBy(*order)
+        out = df.withColumn(position_col, F.row_number().over(w).cast("bigint"))
+        if sum_col:
+            out = out.withColumn(running_col, F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return out
     ranged = (df.repartitionByRange(n_buckets, *[F.col(g) for g in groups], *_sort_keys(order_cols))
                 .withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *groups).orderBy(*order)
@@ -86,6 +106,11 @@ def value_positions(df: DataFrame, value_col: str, group_cols: list[str] | None
     n_buckets = n_buckets or shuffle_partitions(spark)
     counts = (df.filter(F.col(value_col).isNotNull())
                 .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("c")))
+    if fits_one_task(df):
+        w = Window.partitionBy(*groups).orderBy(value_col)
+        return counts.select(*groups, value_col, "c",
+                             F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+                             F.sum("c").over(Window.partitionBy(*groups)).alias("n"))
     ranged = (counts.repartitionByRange(n_buckets, *[F.col(g) for g in groups], F.col(value_col))
                     .withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *groups).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators.features import FEATURE_COLUMNS, MONEY, customer_features, invoice_baskets, rfm_ranks
 from tillsight.plans.lines import CLEAN_LEGACY_LINES_SQL, CLEAN_LINES_SQL, load_clean_legacy_lines, load_clean_lines
-from tillsight.session import write_table
+from tillsight.session import checkpoint_dir, write_table
 
 INVOICE_BASKETS_SQL = f"""
 SELECT invoice_no, customer_id, count(stock_code) AS items_per_invoice
@@ -64,8 +64,10 @@ FROM ({_features_sql(CLEAN_LEGACY_LINES_SQL, "CAST(line_total AS DECIMAL(20,4))"
 
 
 def load_customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer features of the current export (not written)."""
-    return customer_features(load_clean_lines(spark, tables_dir))
+    """Customer features of the current export, checkpointed once because most
+    reports read them in more than one pass."""
+    checkpoint_dir(spark)
+    return customer_features(load_clean_lines(spark, tables_dir)).checkpoint(eager=True)
 
 
 def invoice_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,24 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED_CONF = "spark.tillsight.pyFilesShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``tillsight`` package importable in Python workers (once per session).
+
+    Operators that run Python tasks (Arrow batches) call this; the package is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+    import tillsight
+    pkg_dir = os.path.dirname(os.path.abspath(tillsight.__file__))
+    staging = tempfile.mkdtemp(prefix="tillsight-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tillsight"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tillsight")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
