@@ -28,6 +28,21 @@ def invoice_baskets(clean: DataFrame) -> DataFrame:
                  .agg(F.count("stock_code").alias("items_per_invoice")))
 
 
+def line_amount(spend: Column | None = None) -> Column:
+    """Per-line amount: quantity × price as an exact decimal unless given."""
+    return spend if spend is not None else F.col("quantity") * F.col("price").cast(MONEY)
+
+
+def basket_aggregates(clean: DataFrame, spend: Column | None = None) -> DataFrame:
+    """Additive per-(customer, invoice) aggregates from which customer features follow."""
+    return clean.groupBy("customer_id", "invoice_no").agg(
+        F.count("stock_code").alias("items"),
+        F.sum(line_amount(spend)).alias("spend"),
+        F.sum("quantity").alias("qty"),
+        F.max("invoice_ts").alias("last_ts"),
+    )
+
+
 def customer_rollup(clean: DataFrame, spend: Column | None = None) -> DataFrame:
     """Customer aggregates: invoices, exact spend, units, last purchase and mean basket size.
 
@@ -35,13 +50,10 @@ def customer_rollup(clean: DataFrame, spend: Column | None = None) -> DataFrame:
     decimal. Null amounts are skipped and a customer whose amounts are all
     null spends 0.
     """
-    amount = spend if spend is not None else F.col("quantity") * F.col("price").cast(MONEY)
-    baskets = clean.groupBy("customer_id", "invoice_no").agg(
-        F.count("stock_code").alias("items"),
-        F.sum(amount).alias("spend"),
-        F.sum("quantity").alias("qty"),
-        F.max("invoice_ts").alias("last_ts"),
-    )
+    return rollup_baskets(basket_aggregates(clean, spend))
+
+
+def rollup_baskets(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.coalesce(F.sum("spend"), F.lit(0).cast(MONEY)).alias("spend_exact"),
@@ -78,11 +90,15 @@ def customer_features_exact(clean: DataFrame, spend: Column | None = None, favor
     the largest first. Because that rank already favours recent buyers,
     ``1 − r`` rewards stale ones; ``favor_recent=True`` uses r instead.
     """
-    rollup = customer_rollup(clean, spend)
+    return features_from_rollup(customer_rollup(clean, spend), favor_recent)
+
+
+def features_from_rollup(rollup: DataFrame, favor_recent: bool = False) -> DataFrame:
+    """Recency, ranks and RFM score from a customer rollup (see ``customer_rollup``)."""
     # The customer rollup is read by the recency anchor, the ranks and the final
     # join; checkpointing it (customer grain, far smaller than lines) keeps the
     # line-level scan and cleaning to a single pass.
-    checkpoint_dir(clean.sparkSession)
+    checkpoint_dir(rollup.sparkSession)
     rollup = rollup.checkpoint(eager=True)
     base = with_recency(rollup).select(
         "customer_id", "tx_count", "spend_exact",
