@@ -1,0 +1,63 @@
+"""The range-partitioned paths give the same answers as the single-task paths.
+
+Small inputs normally take the single-task path; lowering the row limit
+forces the distributed one on the same data.
+"""
+
+import pytest
+
+from tests.compare import assert_same
+from tillsight.operators.ranking import SINGLE_TASK_CONF, exact_quantiles, positions, tie_average_percent_ranks
+from tillsight.plans import customers, lines, sequences
+
+
+@pytest.fixture()
+def forced(spark):
+    spark.conf.set(SINGLE_TASK_CONF, "50")
+    yield spark
+    spark.conf.unset(SINGLE_TASK_CONF)
+
+
+def test_features_and_sequences_same_either_way(spark, sf0001):
+    single_f = customers.load_customer_features(spark, sf0001).toPandas()
+    single_s = sequences.customer_sku_sequences(spark, sf0001).toPandas()
+    spark.conf.set(SINGLE_TASK_CONF, "50")
+    try:
+        assert_same(customers.load_customer_features(spark, sf0001), single_f)
+        assert_same(sequences.customer_sku_sequences(spark, sf0001), single_s)
+    finally:
+        spark.conf.unset(SINGLE_TASK_CONF)
+
+
+def test_ranks_with_ties(forced):
+    spark = forced
+    rows = [(i, float(i % 7), float(i % 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, a double, b double").repartition(5)
+    got = tie_average_percent_ranks(df, "k", {"ra": ("a", True), "rb": ("b", False)}).toPandas()
+    import pandas as pd
+    p = pd.DataFrame(rows, columns=["k", "a", "b"])
+    exp = pd.DataFrame({"k": p.k, "ra": p.a.rank(pct=True), "rb": p.b.rank(ascending=False, pct=True)})
+    merged = got.merge(exp, on="k", suffixes=("", "_e"))
+    assert len(merged) == 400
+    assert (merged.ra - merged.ra_e).abs().max() < 1e-12 and (merged.rb - merged.rb_e).abs().max() < 1e-12
+
+
+def test_positions_and_quantiles(forced):
+    spark = forced
+    import numpy as np
+    rng = np.random.default_rng(1)
+    vals = rng.integers(0, 30, size=500).astype(float)
+    df = spark.createDataFrame([(i, float(v), int(i % 4)) for i, v in enumerate(vals)], "k long, v double, g int")
+    pos = positions(df, ["v", "k"], group_cols=["g"], sum_col="v").toPandas()
+    for g, part in pos.groupby("g"):
+        part = part.sort_values("position")
+        assert list(part.position) == list(range(1, len(part) + 1))
+        assert np.allclose(part.running_sum.to_numpy(), np.cumsum(part.v.to_numpy()))
+    q = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.97, 1.0]).toPandas().sort_values("q")
+    assert np.allclose(q.value.to_numpy(), np.quantile(vals, [0.0, 0.25, 0.5, 0.97, 1.0]))
+
+
+def test_clean_lines_do_not_depend_on_partitioning(spark, sf0001):
+    a = lines.load_clean_lines(spark, sf0001).toPandas()
+    b = lines.load_clean_lines(spark, sf0001).repartition(7)
+    assert_same(b, a)
