@@ -178,6 +178,20 @@ def exact_quantiles(df: DataFrame, value_col: str, qs: list[float], group_cols:
     return agg.select(*groups, "q", value.cast("double").alias("value"))
 
 
+def quantiles_by_name(df: DataFrame, columns: dict[str, str], q: float) -> Column:
+    """Exact q-quantiles of several columns from one pass, as one struct-valued scalar subquery.
+
+    ``columns`` maps a field name to an input column; read a value as
+    ``result[name]``.
+    """
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value")) for name, c in columns.items()
+    ])))
+    qs = exact_quantiles(long, "value", [q], ["metric"])
+    row = qs.agg(*[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in columns])
+    return row.select(F.struct(*[F.col(n) for n in columns])).scalar()
+
+
 def quantile_scalar(df: DataFrame, value_col: str, q: float) -> Column:
     """One exact quantile of a column as a scalar-subquery column."""
     return exact_quantiles(df, value_col, [q]).select("value").scalar()

@@ -36,14 +36,17 @@ def _completed(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def sweep(points: DataFrame, ks: list[int] = DEFAULT_KS, restarts: int = 10, seed: int = 1337,
-          state_dir: str | None = None, max_iter: int = 300) -> tuple[DataFrame, DataFrame]:
+          state_dir: str | None = None, max_iter: int = 300,
+          silhouette_sample: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit and score every k; return (metrics per k, labels of every k as ``labels`` array).
 
     ``points`` is (id, vec). Metrics hold silhouette, Davies–Bouldin,
     Calinski–Harabasz, cluster sizes and within-cluster cost per k. With a
     ``state_dir``, each batch of k values is appended there tagged with a
     batch id, and a batch counts only once its ``done`` rows are written, so
-    a stopped sweep refits only the k values it had not finished.
+    a stopped sweep refits only the k values it had not finished. The exact
+    silhouette is quadratic in the number of points; ``silhouette_sample``
+    scores a hashed sample instead for very large inputs.
     """
     spark = points.sparkSession
     done = _completed(spark, state_dir) if state_dir else None
@@ -56,7 +59,7 @@ def sweep(points: DataFrame, ks: list[int] = DEFAULT_KS, restarts: int = 10, see
         checkpoint_dir(spark)
         labelled = labelled.checkpoint(eager=True)
         d = len(models[todo[0]].centers[0])
-        metrics = all_metrics(labelled, d, len(todo))
+        metrics = all_metrics(labelled, d, len(todo), silhouette_sample=silhouette_sample)
         sizes = (labelled.select(F.posexplode("labels").alias("run", "label"))
                          .groupBy("run", "label").agg(F.count(F.lit(1)).alias("n"))
                          .groupBy("run").agg(F.sort_array(F.collect_list(F.struct("label", "n"))).alias("s"))

@@ -22,27 +22,38 @@ VARIANT_ORDER = ["features", "ae", "seq"]
 
 
 def sequence_inputs(spark: SparkSession, tables_dir: str, seq_len: int = 50, min_count: int = 5,
-                    max_vocab: int = 2000, cap: int = 200_000, seed: int = 1337):
-    """(training windows with split, last windows, model vocabulary size)."""
+                    max_vocab: int = 2000, cap: int | None = None, seed: int = 1337):
+    """(training windows with split, last windows, model vocabulary size).
+
+    Every window trains unless ``cap`` asks for a seeded sample of that size.
+    """
     seqs = write_table(load_sequences(spark, tables_dir), "customer_sequences")
     vocab = write_table(build_vocabulary(seqs, min_count, max_vocab), "sku_vocabulary")
     encoded = write_table(encode_tokens(seqs, vocab), "encoded_sequences")
     windows = write_table(next_token_windows(encoded, seq_len), "next_sku_windows")
     if windows.limit(1).count() == 0:
         raise RuntimeError("no sequence is long enough to give a training example")
-    sampled = sample_rows(windows, ["customer_id", "pos"], cap, seed)
+    sampled = windows if cap is None else sample_rows(windows, ["customer_id", "pos"], cap, seed)
     split = hash_split(sampled, ["customer_id", "pos"], 0.8, seed)
     last = last_windows(encoded, seq_len)
     vocab_size = vocab.count() + 2
     return split, last, vocab_size
 
 
+_TRAINED: dict[tuple, tuple] = {}
+
+
 def trained_sequence_model(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3,
-                           cap: int = 200_000, seed: int = 1337):
-    split, last, vocab_size = sequence_inputs(spark, tables_dir, cap=cap, seed=seed)
-    split = write_table(split, "training_windows")
-    weights, hist = sm.fit_sequence_model(split, vocab_size, epochs=epochs, patience=patience, seed=seed)
-    return last, weights, hist
+                           cap: int | None = None, seed: int = 1337):
+    """Fit the next-purchase model once per session and settings; later jobs reuse it."""
+    key = (id(spark), tables_dir, epochs, patience, cap, seed)
+    if key not in _TRAINED:
+        split, last, vocab_size = sequence_inputs(spark, tables_dir, cap=cap, seed=seed)
+        split = write_table(split, "training_windows")
+        last = write_table(last, "last_windows")
+        weights, hist = sm.fit_sequence_model(split, vocab_size, epochs=epochs, patience=patience, seed=seed)
+        _TRAINED[key] = (last, weights, hist)
+    return _TRAINED[key]
 
 
 def sequence_embeddings(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3) -> DataFrame:
@@ -53,7 +64,7 @@ def sequence_embeddings(spark: SparkSession, tables_dir: str, epochs: int = 10,
 def sequence_segmentation(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3) -> DataFrame:
     emb = write_table(sequence_embeddings(spark, tables_dir, epochs, patience), "seq_embeddings")
     points = emb.select(F.col("customer_id").alias("id"), F.col("embedding").alias("vec"))
-    return segment_points(spark, points, "seq", tables_dir)["labels"]
+    return segment_points(spark, points, "seq", tables_dir, identity=emb.inputFiles()[0])["labels"]
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +108,9 @@ def best_variant_labels(spark: SparkSession, tables_dir: str, variants: list[str
 
     The silhouettes come from different vector spaces and are compared as they are.
     """
-    results = {name: segment_points(spark, pts, name, tables_dir) for name, pts in variant_points(spark, tables_dir, variants).items()}
+    results = {name: segment_points(spark, pts, name, tables_dir,
+                                    identity=None if name == "features" else pts.inputFiles()[0])
+               for name, pts in variant_points(spark, tables_dir, variants).items()}
     if not results:
         raise RuntimeError("no segmentation variant is available")
     board = []

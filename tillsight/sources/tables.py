@@ -35,14 +35,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame, key: str = "line_no") -> DataFrame:
+    """Spread a scan that yields fewer splits than cores (e.g. one file, one row group).
+
+    Parsing and cleaning are per-row work; a large export arrives in many
+    files and splits and is left as it is. The spread hashes a key, so it is
+    deterministic when tasks are retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or key not in df.columns:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current invoice-line export with its declared column types."""
-    return read_table(spark, tables_dir, "invoice_lines").select(*INVOICE_LINE_COLUMNS)
+    return spread_small_scan(read_table(spark, tables_dir, "invoice_lines").select(*INVOICE_LINE_COLUMNS))
 
 
 def read_legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older export as stored; its column names are resolved by alias later."""
-    return read_table(spark, tables_dir, "legacy_lines")
+    return spread_small_scan(read_table(spark, tables_dir, "legacy_lines"))
 
 
 def read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
