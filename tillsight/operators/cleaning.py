@@ -139,7 +139,11 @@ def resolve_legacy(raw: DataFrame) -> DataFrame:
 
 def clean_legacy_lines(raw: DataFrame) -> DataFrame:
     """Clean lines of an aliased export; a supplied line total is kept exactly as given."""
-    resolved = resolve_legacy(raw)
+    return clean_resolved(resolve_legacy(raw))
+
+
+def clean_resolved(resolved: DataFrame) -> DataFrame:
+    """Clean lines of an export already in the raw layout (see ``resolve_legacy``)."""
     has_total = "supplied_total" in resolved.columns
     typed = resolved.select(
         "line_no",

@@ -63,6 +63,13 @@ FROM ({_features_sql(CLEAN_LEGACY_LINES_SQL, "CAST(line_total AS DECIMAL(20,4))"
 """
 
 
+COMBINED_CUSTOMER_FEATURES_SQL = f"""
+SELECT customer_id, tx_count, spend_sum, item_qty_sum, recency_days, basket_size_mean, rfm_score
+FROM ({_features_sql(f"SELECT * FROM ({CLEAN_LINES_SQL}) a UNION ALL SELECT * FROM ({CLEAN_LEGACY_LINES_SQL}) b",
+                     "CAST(line_total AS DECIMAL(20,4))")}) x
+"""
+
+
 def load_customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer features of the current export, checkpointed once because most
     reports read them in more than one pass."""
@@ -89,6 +96,19 @@ def rfm_recent_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("customer_id", "rfm_score")
 
 
+def combined_customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer features over the current and the older export together.
+
+    Both exports hold the same customers and invoice numbers never repeat
+    between them, so frequency, spend and recency span the whole history.
+    Spend sums each line's total: computed for the current export, as
+    supplied (nulls skipped) for the older one.
+    """
+    both = load_clean_lines(spark, tables_dir).unionByName(load_clean_legacy_lines(spark, tables_dir))
+    feats = customer_features(both, spend=F.col("line_total").cast(MONEY))
+    return write_table(feats.select("customer_id", *FEATURE_COLUMNS), "combined_customer_features")
+
+
 def legacy_customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer features of the older export, summing its supplied line totals; written as a table."""
     clean = load_clean_legacy_lines(spark, tables_dir)

@@ -61,10 +61,27 @@ def sequence_embeddings(spark: SparkSession, tables_dir: str, epochs: int = 10,
     return sm.embed_windows(last, weights)
 
 
-def sequence_segmentation(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3) -> DataFrame:
-    emb = write_table(sequence_embeddings(spark, tables_dir, epochs, patience), "seq_embeddings")
-    points = emb.select(F.col("customer_id").alias("id"), F.col("embedding").alias("vec"))
-    return segment_points(spark, points, "seq", tables_dir, identity=emb.inputFiles()[0])["labels"]
+_EMBEDDED: dict[tuple, DataFrame] = {}
+
+
+def embedded_points(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
+    """(id, vec) of a learned embedding, written once per session and reused by later jobs."""
+    key = (id(spark), tables_dir, variant)
+    if key not in _EMBEDDED:
+        if variant == "ae":
+            points, weights, _ = trained_autoencoder(spark, tables_dir)
+            emb = ae.embed(points, weights, FEATURE_DIM).select("id", F.col("embedding").alias("vec"))
+        else:
+            emb = sequence_embeddings(spark, tables_dir).select(F.col("customer_id").alias("id"),
+                                                                F.col("embedding").alias("vec"))
+        _EMBEDDED[key] = write_table(emb, f"{variant}_embeddings")
+    return _EMBEDDED[key]
+
+
+def sequence_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sweep k-means over the 64-value sequence embeddings; write labels, metrics and profile."""
+    points = embedded_points(spark, tables_dir, "seq")
+    return segment_points(spark, points, "seq", tables_dir, identity=points.inputFiles()[0])["labels"]
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,15 +98,8 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variant_points(spark: SparkSession, tables_dir: str, variants: list[str] = VARIANT_ORDER) -> dict[str, DataFrame]:
     """(id, vec) per variant: standardized features, autoencoder and sequence embeddings."""
     out = {}
-    if "features" in variants:
-        out["features"] = feature_points(spark, tables_dir)
-    if "ae" in variants:
-        points, weights, _ = trained_autoencoder(spark, tables_dir)
-        out["ae"] = write_table(ae.embed(points, weights, FEATURE_DIM).select("id", F.col("embedding").alias("vec")),
-                                "ae_embeddings")
-    if "seq" in variants:
-        emb = write_table(sequence_embeddings(spark, tables_dir), "seq_embeddings")
-        out["seq"] = emb.select(F.col("customer_id").alias("id"), F.col("embedding").alias("vec"))
+    for name in variants:
+        out[name] = feature_points(spark, tables_dir) if name == "features" else embedded_points(spark, tables_dir, name)
     return out
 
 

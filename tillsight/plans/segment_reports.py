@@ -65,6 +65,29 @@ FROM lift JOIN quiet USING (variant, label) WHERE variant = 'features'
 """
 
 
+SEGMENT_CROSSWALK_SQL = f"""
+WITH l AS ({_LABELS}),
+c AS (SELECT customer_id,
+             max(label) FILTER (WHERE variant = 'features') AS features_label,
+             max(label) FILTER (WHERE variant = 'ae') AS ae_label,
+             max(label) FILTER (WHERE variant = 'seq') AS seq_label
+      FROM l GROUP BY customer_id)
+SELECT features_label, ae_label, seq_label, count(*) AS n_customers FROM c GROUP BY ALL
+"""
+
+
+def segment_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per combination of their features, autoencoder and sequence labels.
+
+    A customer missing from a variant has a null label there. Large counts
+    off the main combinations show where the three segmentations disagree.
+    """
+    labels = read_segment_labels(spark, tables_dir)
+    wide = labels.groupBy("customer_id").agg(*[
+        F.max(F.when(F.col("variant") == v, F.col("label"))).alias(f"{v}_label") for v in ("features", "ae", "seq")])
+    return wide.groupBy("features_label", "ae_label", "seq_label").agg(F.count(F.lit(1)).alias("n_customers"))
+
+
 def segment_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_sizes(read_segment_labels(spark, tables_dir))
 

@@ -37,6 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("TILLSIGHT_DRIVER_MEMORY", "16g"))
     )
+    # Tasks already use every core; one BLAS thread per Python worker avoids oversubscription.
+    for var in ("OMP_NUM_THREADS", "OPENBLAS_NUM_THREADS", "MKL_NUM_THREADS"):
+        builder = builder.config(f"spark.executorEnv.{var}", "1")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return spark
