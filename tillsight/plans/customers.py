@@ -82,8 +82,8 @@ def invoice_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write the customer feature table; return it as written."""
-    return write_table(load_customer_features(spark, tables_dir), "customer_features")
+    """Build and write the customer feature table; return it as written (the write cuts the lineage)."""
+    return write_table(customer_features(load_clean_lines(spark, tables_dir)), "customer_features")
 
 
 def rfm_component_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
