@@ -94,3 +94,11 @@ def test_sampling_is_exact_and_partition_independent(spark):
     assert (split.split == "train").sum() == 4000
     split2 = hash_split(df.repartition(3), ["customer_id", "pos"], 0.8, seed=5).toPandas()
     assert set(split[split.split == "train"].v) == set(split2[split2.split == "train"].v)
+
+
+def test_autoencoder_federated_path(spark, planted):
+    weights, hist = ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, max_shard_rows=100)
+    assert len(hist.rows) == 6 and hist.rows[-1]["loss"] < hist.rows[0]["loss"]
+    assert "val_loss" in hist.rows[0]
+    emb = ae.embed(planted, weights, 3).toPandas()
+    assert len(emb) == 300 and all(len(e) == 8 for e in emb.embedding)

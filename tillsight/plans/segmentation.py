@@ -3,7 +3,6 @@ fixed-k fits, nearest-centroid labels and seed stability."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators.kmeans import assign, fit_many
