@@ -15,16 +15,16 @@ from tillsight.session import checkpoint_dir, write_table
 from tillsight.sources.sinks import write_labels_per_variant, write_small_csv
 
 
-def feature_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_points(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """(id, vec) of standardized customer features, checkpointed for iterative fitting."""
     checkpoint_dir(spark)
-    std = load_standardized(spark, tables_dir)
+    std = load_standardized(spark, tables_dir, features)
     return std.select(F.col("customer_id").alias("id"), F.col("features").alias("vec")).checkpoint(eager=True)
 
 
 def segment_points(spark: SparkSession, points: DataFrame, variant: str, tables_dir: str,
                    ks: list[int] = DEFAULT_KS, restarts: int = 10, seed: int = 1337,
-                   identity: str | None = None) -> dict:
+                   identity: str | None = None, features: DataFrame | None = None) -> dict:
     """Sweep k over ``points``, keep the best k and write its metrics, labels and profile.
 
     The sweep's restart state is keyed by the tables, the settings and
@@ -42,20 +42,25 @@ def segment_points(spark: SparkSession, points: DataFrame, variant: str, tables_
     write_small_csv(metrics.drop("cluster_sizes"), f"metrics-{variant}", ["k"])
     labelled = chosen.withColumn("variant", F.lit(variant))
     write_labels_per_variant(labelled, f"labels-{variant}-csv")
-    write_table(cluster_profiles(load_customer_features(spark, tables_dir), labelled), f"profile-{variant}")
+    feats = features if features is not None else load_customer_features(spark, tables_dir)
+    write_table(cluster_profiles(feats, labelled), f"profile-{variant}")
     return {"k": k, "metrics": metrics, "labels": chosen}
 
 
 def feature_segmentation(spark: SparkSession, tables_dir: str, ks: list[int] = DEFAULT_KS,
                          restarts: int = 10, seed: int = 1337) -> DataFrame:
     """Labels at the best k of a k-means sweep on standardized features."""
-    return segment_points(spark, feature_points(spark, tables_dir), "features", tables_dir, ks, restarts, seed)["labels"]
+    feats = load_customer_features(spark, tables_dir)
+    return segment_points(spark, feature_points(spark, tables_dir, feats), "features", tables_dir, ks, restarts, seed,
+                          features=feats)["labels"]
 
 
 def k_sweep_metrics(spark: SparkSession, tables_dir: str, ks: list[int] = DEFAULT_KS,
                     restarts: int = 10, seed: int = 1337) -> DataFrame:
     """Silhouette, Davies–Bouldin, Calinski–Harabasz, sizes and cost per k, with the best k marked."""
-    return segment_points(spark, feature_points(spark, tables_dir), "features", tables_dir, ks, restarts, seed)["metrics"]
+    feats = load_customer_features(spark, tables_dir)
+    return segment_points(spark, feature_points(spark, tables_dir, feats), "features", tables_dir, ks, restarts, seed,
+                          features=feats)["metrics"]
 
 
 def kmeans_fixed_k(spark: SparkSession, tables_dir: str, k: int = 6, restarts: int = 10, seed: int = 1337) -> DataFrame:

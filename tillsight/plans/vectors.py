@@ -56,9 +56,9 @@ def load_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_matrix(load_customer_features(spark, tables_dir))
 
 
-def load_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standardized feature vectors (z per position, population σ)."""
-    matrix = load_feature_matrix(spark, tables_dir)
+def load_standardized(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Standardized feature vectors (z per position, population σ), from ``features`` when given."""
+    matrix = feature_matrix(features) if features is not None else load_feature_matrix(spark, tables_dir)
     return apply_scaler(matrix, fit_scaler(matrix))
 
 
