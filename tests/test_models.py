@@ -102,3 +102,16 @@ def test_autoencoder_federated_path(spark, planted):
     assert "val_loss" in hist.rows[0]
     emb = ae.embed(planted, weights, 3).toPandas()
     assert len(emb) == 300 and all(len(e) == 8 for e in emb.embedding)
+
+
+def test_federated_tree_reduction_matches_driver_sum(spark, planted):
+    from tillsight.operators import federated
+    old = federated.DRIVER_SUM_SHARDS
+    w1, h1 = ae.fit_autoencoder(planted, 3, epochs=3, patience=3, seed=2, max_shard_rows=20)
+    federated.DRIVER_SUM_SHARDS = 2
+    try:
+        w2, h2 = ae.fit_autoencoder(planted, 3, epochs=3, patience=3, seed=2, max_shard_rows=20)
+    finally:
+        federated.DRIVER_SUM_SHARDS = old
+    assert all(np.allclose(w1[k], w2[k]) for k in w1)
+    assert [r["loss"] for r in h1.rows] == pytest.approx([r["loss"] for r in h2.rows])
