@@ -56,9 +56,16 @@ def _has_keys() -> F.Column:
 
 
 def _positive() -> F.Column:
+    """Quantity and price above 0; null or NaN fails (only ever used where null means false)."""
     return is_positive(F.col("quantity")) & is_positive(F.col("price"))
 
 
+def _positive_pushable() -> F.Column:
+    """The same rule in a form Parquet scans can take as pushed filters: in a
+    filter a null comparison already drops the row, and NaN is excluded explicitly."""
+    return (F.col("quantity") > 0) & (F.col("price") > 0) & ~F.isnan(F.col("price"))
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Clean lines of the current export, in the column layout every later job reads."""
     typed = raw.select(
@@ -77,7 +84,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 def apply_cleaning_rules(typed: DataFrame) -> DataFrame:
     """Drop cancelled invoices, lines without customer or time, and non-positive lines."""
-    return typed.filter(_not_cancelled(F.col("invoice_no")) & _has_keys() & _positive())
+    return typed.filter(_positive_pushable()).filter(_not_cancelled(F.col("invoice_no")) & _has_keys())
 
 
 def _step(step: int, rule: str, removed, left) -> F.Column:
