@@ -44,11 +44,6 @@ def _order(cols: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _sort_keys(order_cols: list) -> list[Column]:
-    """Plain column references of the sort expressions (for range partitioning)."""
-    return _order(order_cols)
-
-
 def positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
               sum_col: str | None = None, n_buckets: int | None = None,
               position_col: str = "position", running_col: str = "running_sum") -> DataFrame:
@@ -68,7 +63,7 @@ def positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = No
         if sum_col:
             out = out.withColumn(running_col, F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         return out
-    ranged = (df.repartitionByRange(n_buckets, *[F.col(g) for g in groups], *_sort_keys(order_cols))
+    ranged = (df.repartitionByRange(n_buckets, *[F.col(g) for g in groups], *order)
                 .withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b", *groups).orderBy(*order)
     local = ranged.withColumn("_rn", F.row_number().over(w))
