@@ -161,6 +161,8 @@ def full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("reconstruction_error_tail", ar.error_tail(pairs)),
         ("forest_score_histogram", ar.score_histogram(scores)),
         ("anomaly_cumulative_spend", ar.anomaly_cumulative_spend(scores, feats)),
+        ("training_history", training_history(spark, tables_dir)),
+        ("seed_stability", seed_stability(spark, tables_dir)),
     ]
     written = [(name, write_table(df, f"report-{name}").count()) for name, df in outputs]
     return spark.createDataFrame(written, "output string, n_rows bigint")

@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.tillsight.outputDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillsight") -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillsight") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     AQE is on so that joins whose side turns out small at run time become
     broadcast joins, skewed shuffle partitions are split, and small shuffle
-    partitions are coalesced.
+    partitions are coalesced. ``master=None`` leaves the master to
+    ``spark-submit``.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
