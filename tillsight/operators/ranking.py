@@ -31,13 +31,31 @@ def _materialize(df: DataFrame) -> DataFrame:
 # setting ``spark.tillsight.singleTaskRows`` overrides it.
 SINGLE_TASK_ROWS = 2_000_000
 SINGLE_TASK_CONF = "spark.tillsight.singleTaskRows"
+# Inputs whose planned size exceeds this are taken as large without counting.
+SINGLE_TASK_BYTES = 256 * 1024 * 1024
+
+
+def plan_size(df: DataFrame) -> int | None:
+    """Spark's size estimate of the optimized plan (the statistic broadcast decisions use)."""
+    try:
+        v = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(v if isinstance(v, int) else v.toString())
+    except Exception:
+        return None
 
 
 def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows (stops counting past the limit)."""
+    """True when ``df`` has at most ``limit`` rows.
+
+    A large planned size answers no without running anything; otherwise a
+    distributed count (partial counts per task) decides.
+    """
     if limit is None:
         limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_ROWS)))
-    return df.limit(limit + 1).count() <= limit
+    size = plan_size(df)
+    if size is not None and size > SINGLE_TASK_BYTES:
+        return False
+    return df.count() <= limit
 
 
 def _order(cols: list) -> list[Column]:
