@@ -83,17 +83,18 @@ def rfm_ranks(features: DataFrame, key: str = "customer_id") -> DataFrame:
     })
 
 
-def customer_features_exact(clean: DataFrame, spend: Column | None = None, favor_recent: bool = False) -> DataFrame:
+def customer_features_exact(clean: DataFrame, spend: Column | None = None, favor_recent: bool = False,
+                            keep_ranks: bool = False) -> DataFrame:
     """Customer feature table with the exact decimal spend kept as ``spend_exact``.
 
     ``rfm_score`` = 0.34·(1 − r) + 0.33·f + 0.33·m, where r ranks recency with
     the largest first. Because that rank already favours recent buyers,
     ``1 − r`` rewards stale ones; ``favor_recent=True`` uses r instead.
     """
-    return features_from_rollup(customer_rollup(clean, spend), favor_recent)
+    return features_from_rollup(customer_rollup(clean, spend), favor_recent, keep_ranks)
 
 
-def features_from_rollup(rollup: DataFrame, favor_recent: bool = False) -> DataFrame:
+def features_from_rollup(rollup: DataFrame, favor_recent: bool = False, keep_ranks: bool = False) -> DataFrame:
     """Recency, ranks and RFM score from a customer rollup (see ``customer_rollup``)."""
     # The customer rollup is read by the recency anchor, the ranks and the final
     # join; checkpointing it (customer grain, far smaller than lines) keeps the
@@ -110,7 +111,8 @@ def features_from_rollup(rollup: DataFrame, favor_recent: bool = False) -> DataF
     wr, wf, wm = RFM_WEIGHTS
     r = F.col("r_rank") if favor_recent else (1 - F.col("r_rank"))
     score = wr * r + wf * F.col("f_rank") + wm * F.col("m_rank")
-    return base.join(ranks, "customer_id").withColumn("rfm_score", score).drop("r_rank", "f_rank", "m_rank")
+    out = base.join(ranks, "customer_id").withColumn("rfm_score", score)
+    return out if keep_ranks else out.drop("r_rank", "f_rank", "m_rank")
 
 
 def customer_features(clean: DataFrame, spend: Column | None = None, favor_recent: bool = False) -> DataFrame:

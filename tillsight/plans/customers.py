@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillsight.operators.features import FEATURE_COLUMNS, MONEY, customer_features, invoice_baskets, rfm_ranks
+from tillsight.operators.features import (
+    FEATURE_COLUMNS, MONEY, customer_features, customer_features_exact, invoice_baskets,
+)
 from tillsight.plans.lines import CLEAN_LEGACY_LINES_SQL, CLEAN_LINES_SQL, load_clean_legacy_lines, load_clean_lines
 from tillsight.session import checkpoint_dir, write_table
 
@@ -87,7 +89,9 @@ def customer_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_component_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm_ranks(load_customer_features(spark, tables_dir)).select("customer_id", "r_rank", "f_rank", "m_rank")
+    """The three percentile ranks behind the RFM score, as the feature build computes them."""
+    feats = customer_features_exact(load_clean_lines(spark, tables_dir), keep_ranks=True)
+    return feats.select("customer_id", "r_rank", "f_rank", "m_rank")
 
 
 def rfm_recent_first(spark: SparkSession, tables_dir: str) -> DataFrame:
