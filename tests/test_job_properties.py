@@ -107,3 +107,20 @@ def test_sequence_model_beats_unigram_on_planted_pattern(spark):
     windows = spark.createDataFrame(rows, "customer_id long, pos int, context array<int>, target int, split string")
     _, hist = sm.fit_sequence_model(windows, 12, epochs=8, patience=8, seed=3)
     assert hist.rows[-1]["val_accuracy"] > 0.5 > 1 / 10
+
+
+def test_sweep_restart_reads_written_k(spark, sf0001, tmp_path, monkeypatch):
+    from tillsight.operators import segmentation as seg
+    points = segmentation.feature_points(spark, sf0001)
+    state = str(tmp_path / "state")
+    first, _ = seg.sweep(points, [2, 3], restarts=2, state_dir=state)
+    fitted = []
+    real_fit = seg.fit_many
+    monkeypatch.setattr(seg, "fit_many", lambda pts, ks, *a, **kw: fitted.append(list(ks)) or real_fit(pts, ks, *a, **kw))
+    again, labels = seg.sweep(points, [2, 3, 4], restarts=2, state_dir=state)
+    assert fitted == [[4]]
+    a = first.toPandas().set_index("k").sort_index()
+    b = again.toPandas().set_index("k").sort_index()
+    assert list(b.index) == [2, 3, 4]
+    assert np.allclose(a.silhouette, b.loc[[2, 3], "silhouette"])
+    assert labels.count() == points.count()

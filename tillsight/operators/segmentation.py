@@ -19,6 +19,27 @@ from tillsight.session import checkpoint_dir, output_root
 DEFAULT_KS = list(range(2, 11))
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of the files under ``paths``, hashed.
+
+    Keys restart state to the exact input files, so replaced data is never
+    matched with results computed from its predecessor.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return hashlib.sha1(json.dumps(sorted(entries)).encode()).hexdigest()
+
+
 def state_folder(spark: SparkSession, name: str, *parts) -> str:
     """A stable folder for one sweep's restart state, keyed by its inputs and settings."""
     tag = hashlib.sha1(json.dumps([str(p) for p in parts]).encode()).hexdigest()[:16]

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators.kmeans import assign, fit_many
 from tillsight.operators.quality import silhouette
-from tillsight.operators.segmentation import DEFAULT_KS, best_k, labels_for, state_folder, sweep
+from tillsight.operators.segmentation import DEFAULT_KS, best_k, files_fingerprint, labels_for, state_folder, sweep
 from tillsight.operators.segments import cluster_profiles
 from tillsight.plans.customers import load_customer_features
 from tillsight.plans.vectors import load_standardized
 from tillsight.session import checkpoint_dir, write_table
 from tillsight.sources.sinks import write_labels_per_variant, write_small_csv
+from tillsight.sources.tables import table_path
 
 
 def feature_points(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
@@ -33,6 +34,8 @@ def segment_points(spark: SparkSession, points: DataFrame, variant: str, tables_
     Silhouettes of different vector spaces are compared as they are when a
     variant is chosen later; they are not on a common scale.
     """
+    if identity is None:
+        identity = files_fingerprint(spark, [table_path(tables_dir, "invoice_lines")])
     state = state_folder(spark, f"sweep-{variant}", tables_dir, ks, restarts, seed, identity)
     metrics, labels = sweep(points, ks, restarts, seed, state)
     k = best_k(metrics)
