@@ -61,21 +61,11 @@ def filled_days(day_counts: DataFrame) -> DataFrame:
                  .select("day", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
 
 
-def _merge_baskets(basket_dir: str, feature_dir: str):
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        current = read_latest(spark, basket_dir)
-        if current is None:
-            merged = updated
-        else:
-            keys = updated.select(F.col("customer_id").alias("_c"), F.col("invoice_no").alias("_i"))
-            cond = (current["customer_id"] == keys["_c"]) & current["invoice_no"].eqNullSafe(keys["_i"])
-            merged = current.join(keys, cond, "left_anti").unionByName(updated)
-        path = write_version(merged, basket_dir, batch_id)
-        baskets = spark.read.parquet(path)
-        features = features_from_rollup(rollup_baskets(baskets)).select("customer_id", *FEATURE_COLUMNS)
+def _features_from_baskets(feature_dir: str):
+    def run(all_baskets: DataFrame, batch_id: int) -> None:
+        features = features_from_rollup(rollup_baskets(all_baskets)).select("customer_id", *FEATURE_COLUMNS)
         write_version(features, feature_dir, batch_id)
-    return merge
+    return run
 
 
 def stream_customer_features(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint: str,
@@ -83,16 +73,17 @@ def stream_customer_features(spark: SparkSession, source_dir: str, schema, table
     """Keep the customer feature table equal to the batch result over all lines read so far.
 
     Basket aggregates are additive, so the stream keeps them as state per
-    (customer, invoice); after each batch the changed baskets replace their
-    old versions and features (recency anchor and ranks are global) are
-    recomputed from the basket table, which is far smaller than the lines.
+    (customer, invoice). Each batch sees every basket from the state store
+    (complete output) and recomputes the features, whose recency anchor and
+    ranks are global, from that basket table, which is far smaller than the
+    lines; only the feature table is written per batch.
     """
     clean = clean_lines(_source(spark, source_dir, schema, files_per_trigger))
     baskets = clean.groupBy("customer_id", "invoice_no").agg(
         F.count("stock_code").alias("items"), F.sum(line_amount()).alias("spend"),
         F.sum("quantity").alias("qty"), F.max("invoice_ts").alias("last_ts"))
-    q = (baskets.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                .foreachBatch(_merge_baskets(table_dir + "/baskets", table_dir + "/features"))
+    q = (baskets.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                .foreachBatch(_features_from_baskets(table_dir + "/features"))
                 .trigger(availableNow=True).start())
     q.awaitTermination()
     return read_latest(spark, table_dir + "/features")
