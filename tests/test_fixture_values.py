@@ -116,3 +116,10 @@ def test_alias_resolution_reports_every_missing_column():
         assert field in str(err.value)
     m = resolve_columns([" Invoice No ", "Date", "Cust ID", "SKU", "Qty", "Unit Price"])
     assert m["invoice"] == " Invoice No " and m["description"] is None and not math.isnan(0)
+
+
+def test_impact_report_needs_labels(spark, tiny):
+    report = segment_reports.segment_impact_report(spark, tiny).toPandas().set_index("label").sort_index()
+    assert list(report.lift_segment) == ["S1", "S2"] and list(report.quiet_segment) == ["S2", "S1"]
+    with pytest.raises(ValueError, match="seq"):
+        segment_reports.segment_impact_report(spark, tiny, variant="seq")

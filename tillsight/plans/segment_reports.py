@@ -114,8 +114,10 @@ def segment_quiet_share(spark: SparkSession, tables_dir: str, q: float = 0.75) -
 
 def segment_impact_report(spark: SparkSession, tables_dir: str, variant: str = "features") -> DataFrame:
     """Size, lift and quiet share per segment of one variant; writes the lift and quiet tables."""
-    feats = write_table(load_customer_features(spark, tables_dir), "customer_features")
     labels = read_segment_labels(spark, tables_dir).filter(F.col("variant") == variant)
-    write_table(spend_lift(feats, labels), "segment_lift")
-    write_table(quiet_share(feats, labels), "segment_quiet_share")
-    return impact_report(feats, labels, variant)
+    if labels.limit(1).count() == 0:
+        raise ValueError(f"no segment labels for variant {variant!r}")
+    feats = load_customer_features(spark, tables_dir)
+    lift = write_table(spend_lift(feats, labels), "segment_lift")
+    quiet = write_table(quiet_share(feats, labels), "segment_quiet_share")
+    return impact_report(feats, labels, variant, lift, quiet)
