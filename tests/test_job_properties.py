@@ -124,3 +124,13 @@ def test_sweep_restart_reads_written_k(spark, sf0001, tmp_path, monkeypatch):
     assert list(b.index) == [2, 3, 4]
     assert np.allclose(a.silhouette, b.loc[[2, 3], "silhouette"])
     assert labels.count() == points.count()
+
+
+def test_approx_silhouette_close_to_exact(spark, sf001):
+    exact = quality.silhouette_score(spark, sf001).first()
+    # a deliberately tiny sample only has to land near the exact value; the default sample scores all here
+    est = quality.approx_silhouette(spark, sf001, sample_size=150).first()
+    assert est.n_points == exact.n_points and 0 < est.n_scored < est.n_points
+    assert abs(est.silhouette - exact.silhouette) <= 0.07
+    full = quality.approx_silhouette(spark, sf001).first()
+    assert full.n_scored == full.n_points and full.silhouette == pytest.approx(exact.silhouette)

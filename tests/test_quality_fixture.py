@@ -41,3 +41,10 @@ def test_sampled_silhouette_matches_exact_when_all_sampled(spark):
     est = sampled_silhouette(pts, 3, sample_size=100).first()
     assert est.n_scored < 300 and abs(est.silhouette - exact) < 0.05
     assert sampled_silhouette(pts, 3, sample_size=1000).first().silhouette == pytest.approx(exact)
+
+
+def test_vectors_of_different_length_fail(spark):
+    from tillsight.operators.quality import dims
+    bad = spark.createDataFrame([(1, [0.0, 1.0], [0]), (2, [1.0], [1])], "id long, vec array<double>, labels array<int>")
+    with pytest.raises(ValueError, match="differ in length"):
+        dims(bad)
