@@ -41,11 +41,13 @@ def fit_scaler(matrix: DataFrame, names: list[str] = FEATURE_COLUMNS) -> DataFra
     return fit.withColumn("scale", F.when(F.col("std_pop") == 0, F.lit(1.0)).otherwise(F.col("std_pop")))
 
 
-def apply_scaler(matrix: DataFrame, fit: DataFrame, vec_col: str = "features", dim: int = len(FEATURE_COLUMNS)) -> DataFrame:
+def apply_scaler(matrix: DataFrame, fit: DataFrame, vec_col: str = "features", dim: int | None = None) -> DataFrame:
     """(x − mean)/scale per position, with the fitted parameters as one scalar subquery.
 
-    The fitted table has one row per position (bounded by the vector width).
+    The fitted table has one row per position (bounded by the vector width),
+    which also gives the width when ``dim`` is not stated.
     """
+    dim = dim if dim is not None else fit.count()
     ordered = fit.agg(F.sort_array(F.collect_list(F.struct("position", "mean", "scale"))).alias("p"))
     params = ordered.select("p").scalar()
     z = F.array(*[(F.col(vec_col)[i] - params[i]["mean"]) / params[i]["scale"] for i in range(dim)])
@@ -53,7 +55,7 @@ def apply_scaler(matrix: DataFrame, fit: DataFrame, vec_col: str = "features", d
 
 
 def standardize(matrix: DataFrame) -> DataFrame:
-    return apply_scaler(matrix, fit_scaler(matrix))
+    return apply_scaler(matrix, fit_scaler(matrix), dim=len(FEATURE_COLUMNS))
 
 
 def tail_holdout(points: DataFrame, train_fraction: float = 0.8, key: str = "customer_id") -> DataFrame:

@@ -59,7 +59,7 @@ def load_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_standardized(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Standardized feature vectors (z per position, population σ), from ``features`` when given."""
     matrix = feature_matrix(features) if features is not None else load_feature_matrix(spark, tables_dir)
-    return apply_scaler(matrix, fit_scaler(matrix))
+    return apply_scaler(matrix, fit_scaler(matrix), dim=len(FEATURE_COLUMNS))
 
 
 def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
