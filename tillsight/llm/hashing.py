@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-
-from tillsight.llm.common import sum_vectors, vector_blocks
-from tillsight.session import ship_package
+from pyspark.sql import functions as F
 
 #: The six ASCII white-space characters; all other bytes belong to words.
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -107,29 +104,24 @@ def run_hashes(words: Words) -> np.ndarray:
 
 
 class Sieve:
-    """A bit set of fixed size over 64-bit hashes: never misses a member, may let others through."""
-
-    BITS = 1 << 21
+    """A bit set of fixed size (2 MB) over 64-bit hashes: never misses a member, may let others through."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    BITS = 1 << 24
 
-    def __contains__(self, value: int) -> bool:
-        return bool(self.bits[value % self.BITS])
+    def __init__(self, words: np.ndarray):
+        self.words = words
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bits[hashes & np.uint64(self.BITS - 1)]
+        place = hashes & np.uint64(self.BITS - 1)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Sieve:
-        """The sieve of a one-column table of 64-bit hashes, built on the executors."""
-        ship_package(rows.sparkSession)
-
-        def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = np.zeros(cls.BITS, np.uint32)
-            for batch in batches:
-                counts[batch.iloc[:, 0].to_numpy(np.int64).view(np.uint64) & np.uint64(cls.BITS - 1)] = 1
-            if counts.any():
-                yield vector_blocks(counts)
-
-        return cls(sum_vectors(rows.mapInPandas(mark, "block int, counts binary"), cls.BITS) > 0)
+    def of(cls, hashes: DataFrame) -> Sieve:
+        """The sieve of a one-column table of 64-bit hashes, put together by Spark; its size bounds what the driver receives."""
+        value = F.col(hashes.columns[0])
+        bit = F.expr(f"shiftleft(1L, CAST(`{hashes.columns[0]}` & 63 AS INT))")
+        word = F.shiftright(value.bitwiseAND(F.lit(cls.BITS - 1)), 6).cast("int")
+        rows = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        words = np.zeros(cls.BITS // 64, np.uint64)
+        words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        return cls(words)
