@@ -104,9 +104,9 @@ def run_hashes(words: Words) -> np.ndarray:
 
 
 class Sieve:
-    """A bit set of fixed size (2 MB) over 64-bit hashes: never misses a member, may let others through."""
+    """A bit set of fixed size (8 MB) over 64-bit hashes: never misses a member, may let others through."""
 
-    BITS = 1 << 24
+    BITS = 1 << 26
 
     def __init__(self, words: np.ndarray):
         self.words = words
@@ -121,7 +121,7 @@ class Sieve:
         value = F.col(hashes.columns[0])
         bit = F.expr(f"shiftleft(1L, CAST(`{hashes.columns[0]}` & 63 AS INT))")
         word = F.shiftright(value.bitwiseAND(F.lit(cls.BITS - 1)), 6).cast("int")
-        rows = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        rows = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
         words = np.zeros(cls.BITS // 64, np.uint64)
-        words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         return cls(words)

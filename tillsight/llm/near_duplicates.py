@@ -6,9 +6,9 @@ and those that prove similar form groups. For every group the matrix knows all
 shingles of its members; a node is compared with members of another group only
 if that union covers enough of the node's own shingles to allow a link.
 
-Two sets that overlap by 80 % must share one of their rarest shingles: at most a
+Two sets that overlap by 80 % must share some of their rarest shingles: at most a
 fifth of a set can lie outside the other. So only the rarest fifth of each set,
-and one more, is joined. Which shingles are rare is read from counters over all
+and four more, is joined, and two sets must meet there four times. Which shingles are rare is read from counters over all
 documents.
 """
 
@@ -26,11 +26,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillsight.llm.common import read_documents, sum_vectors, vector_blocks
 from tillsight.llm.components import connected_components
 from tillsight.llm.hashing import Sieve, hash_words, mix, windows
-from tillsight.session import ship_package, write_table
+from tillsight.session import new_table_path, ship_package, write_table
 
 SHINGLE = 5
 #: Two sets link when they share this percentage of their union.
 PERCENT = 80
+#: Two different sets that link share at least this many shingles, as 4 of 5 is the smallest such share.
+SHARED = 4
 #: Nodes that a node meets, about, for a set of shingles they share.
 STARS = 4
 #: Counters for the frequency of shingles; their number is fixed, so frequent ones stand out from the mean at any size.
@@ -59,8 +61,8 @@ def _scan(docs: DataFrame, columns: str, emit: Callable[[Iterator[tuple[object,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets() -> Iterator[tuple[object, np.ndarray]]:
             for batch in batches:
-                for begin in range(0, batch.num_rows, 256):
-                    part = batch.slice(begin, 256)
+                for begin in range(0, batch.num_rows, 64):
+                    part = batch.slice(begin, 64)
                     yield from zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist()))
 
         for made in emit(sets()):
@@ -89,17 +91,17 @@ def _rare_shingles(counters: np.ndarray) -> Callable:
     def emit(sets: Iterator[tuple[object, np.ndarray]]) -> Iterator[tuple]:
         """The rarest shingles of each distinct set, enough to meet those of any similar set.
 
-        If a shingle is the rarest that two sets share, all rarer ones of either are not shared. ``reach`` says what
-        that leaves: the largest size of the other set, times ``PERCENT``, with which a link is still possible.
+        If a shingle is among the ``SHARED`` rarest that two sets share, all other rarer ones of either are not shared.
+        ``reach`` says what that leaves: the largest size of the other set, times ``PERCENT``, with which a link is still possible.
         """
         seen: set[int] = set()
         for _, shingles in sets:
             if not len(shingles) or (node := node_id(shingles)) in seen:
                 continue
             seen.add(node)
-            needed = len(shingles) - (len(shingles) * PERCENT + 99) // 100 + 1
+            needed = min(len(shingles) - (len(shingles) * PERCENT + 99) // 100 + SHARED, len(shingles))
             order = np.lexsort((shingles, counters[shingles & np.uint64(_COUNTERS - 1)]))[:needed]
-            reach = 100 * len(shingles) - (100 + PERCENT) * np.arange(needed)
+            reach = 100 * len(shingles) - (100 + PERCENT) * np.maximum(np.arange(needed) - SHARED + 1, 0)
             yield shingles[order].view(np.int64), np.full(needed, node), np.full(needed, len(shingles)), reach
 
     return emit
@@ -109,7 +111,7 @@ def _whole_sets(sieve: Sieve) -> Callable:
     def emit(sets: Iterator[tuple[object, np.ndarray]]) -> Iterator[tuple]:
         seen: set[int] = set()
         for _, shingles in sets:
-            if len(shingles) and (node := node_id(shingles)) in sieve and node not in seen:
+            if len(shingles) and (node := node_id(shingles)) not in seen and sieve.passes(np.array([node]).view(np.uint64))[0]:
                 seen.add(node)
                 yield [node], [shingles.view(np.int64)]
 
@@ -138,9 +140,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = summaries.filter("block IS NULL").select("doc_id", "n_shingles", "node")
 
     rare = write_table(_scan(docs, "shingle long, node long, size long, reach long", _rare_shingles(counters)), "rare-shingles")
-    shared = write_table(_shared(rare), "shared-shingles")
+    shared = write_table(_meeting(rare), "shared-shingles")
     sieve = Sieve.of(shared.select("node"))
-    sets = write_table(_scan(docs, "node long, shingles array<long>", _whole_sets(sieve)).dropDuplicates(["node"]), "shingle-sets")
+    sets = _by_node(_scan(docs, "node long, shingles array<long>", _whole_sets(sieve)))
 
     links = write_table(_linked(_star_pairs(shared), sets), "near-links")
     groups = write_table(connected_components(links), "near-groups")
@@ -154,10 +156,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _shared(rare: DataFrame) -> DataFrame:
-    """Rows whose shingle more than one node has. The key is hashed so that both sides of the join are dealt out anew and a hot shingle can be split."""
-    meeting = rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    return rare.join(meeting.select(F.xxhash64("shingle").alias("key")), F.xxhash64("shingle") == F.col("key")).drop("key").distinct()
+def _meeting(rare: DataFrame) -> DataFrame:
+    """Rows of ``rare`` whose shingle also belongs to another node that could link.
+
+    Most shingles occur once. They are recognised by counting the shingles
+    alone, and left out before anything else is shuffled.
+    """
+    repeated = Sieve.of(rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(repeated.passes(batch.column(0).to_numpy().view(np.uint64))))
+
+    rows = write_table(rare.mapInArrow(keep, rare.schema).distinct(), "repeated-shingles")
+    totals = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.sum("size").alias("sizes"), F.sum("reach").alias("reaches")).filter("n > 1")
+    # Hashing the key makes the join deal out both sides anew, so that a hot shingle can be split.
+    met = rows.join(totals.withColumn("key", F.xxhash64("shingle")).drop("shingle"), F.xxhash64("shingle") == F.col("key"))
+    # Of two nodes, the totals tell the other's size and reach.
+    other = met.withColumn("other_size", F.col("sizes") - F.col("size")).withColumn("other_reach", F.col("reaches") - F.col("reach"))
+    met = write_table(other.filter((F.col("n") > 2) | _may_link("size", "reach", "other_size", "other_reach")).select(*rare.columns), "met-shingles")
+    often = met.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") >= SHARED).select("node")
+    return met.join(often, "node")
+
+
+def _by_node(sets: DataFrame) -> DataFrame:
+    """The sets, written in buckets by node: joins on the node then move the other side only."""
+    spark, path = sets.sparkSession, new_table_path(sets.sparkSession, "shingle-sets")
+    name = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets.dropDuplicates(["node"]).write.bucketBy(buckets, "node").option("path", path).saveAsTable(name)
+    return spark.table(name)
 
 
 def _may_link(size: str, reach: str, other_size: str, other_reach: str) -> Column:
@@ -174,9 +202,12 @@ def _star_pairs(shared: DataFrame) -> DataFrame:
     turn = F.pmod("shingle", F.lit(STARS))
     rarer = F.when(turn % 2 == 0, 100 * F.col("size") - F.col("reach")).otherwise(0)
     rank = F.struct(rarer, F.xxhash64("node", turn), F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
-    centre = kin.groupBy("kind").agg(F.min(rank).alias("centre")).select(F.xxhash64("kind").alias("key"), "centre.a", "centre.a_size", "centre.a_reach")
+    centre = kin.groupBy("kind").agg(F.min(rank).alias("centre"), F.count("*").alias("crowd")).select(
+        F.xxhash64("kind").alias("key"), "centre.a", "centre.a_size", "centre.a_reach", "crowd")
     met = kin.join(centre, F.xxhash64("kind") == F.col("key")).filter((F.col("a") != F.col("node")) & _may_link("size", "reach", "a_size", "a_reach"))
-    return met.select("a", F.col("node").alias("b")).distinct()
+    # Two nodes that meet alone do so for every shingle they share; in a crowd each shingle may have another centre.
+    pairs = met.groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("n"), F.max("crowd").alias("crowd"))
+    return pairs.filter((F.col("n") >= SHARED) | (F.col("crowd") > 2)).select("a", "b")
 
 
 def _links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -191,7 +222,8 @@ def _links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame)
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     queries = grouped.join(other, "shingle").filter((F.col("group") != F.col("other")) & _may_link("size", "reach", "least_size", "most_reach"))
     # Of two single nodes, one asks for the other.
-    queries = write_table(queries.filter("NOT (alone AND other_alone AND node > other)").select("node", "other", "other_alone").distinct(), "group-queries")
+    queries = queries.filter("NOT (alone AND other_alone AND node > other)").groupBy("node", "other", "other_alone").agg(F.count("*").alias("n"))
+    queries = write_table(queries.filter(F.col("n") >= SHARED), "group-queries")
 
     # The matrix: all shingles of every group that is asked for, and how many of them each asking node has.
     # A group of one node needs no bound: its union is that node's set.
