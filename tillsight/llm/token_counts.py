@@ -32,6 +32,7 @@ WIDEN = 16
 #: Tokens that fit the context window a document is checked against.
 CONTEXT = 1024
 
+
 def load_tokenizer(path: str):
     """The tokenizer of a ``.json`` file, encoding on the calling thread only (each core has its own task)."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,7 +60,7 @@ def _cut(docs: DataFrame, chunk: int, overlap: int) -> DataFrame:
             for row in range(batch.num_rows):
                 text = batch.column(0)[row].as_py()
                 kept = [column.slice(row, 1) for column in batch.columns[1:]]
-                starts = range(0, len(text) - overlap, chunk)
+                starts = range(0, max(len(text) - overlap, 1), chunk)
                 for number, start in enumerate(starts):
                     own = text[start : start + chunk] if number < len(starts) - 1 else text[start:]
                     made = (number, start, len(own.encode()), text[start : start + chunk + overlap])
@@ -124,9 +125,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk: int = CHUNK, overl
     def encode(texts: list[str | None]) -> list[list[int]]:
         if tokenizer_path not in _loaded:
             _loaded[tokenizer_path] = load_tokenizer(tokenizer_path)
+        # Copies within a task are encoded once; they are told by a 64-bit hash and their length.
         texts = [text or "" for text in texts]
-        batch = _loaded[tokenizer_path].encode_batch_fast(texts, add_special_tokens=False)
-        return [[len(text.encode()) for text in texts], [len(encoding.ids) for encoding in batch]]
+        keys = [(tokenizer_path, hash(text), len(text)) for text in texts]
+        if len(_counted) > 500_000:
+            _counted.clear()
+        fresh = {key: text for key, text in zip(keys, texts) if key not in _counted}
+        batch = _loaded[tokenizer_path].encode_batch_fast(list(fresh.values()), add_special_tokens=False)
+        _counted.update((key, len(encoding.ids)) for key, encoding in zip(fresh, batch))
+        return [[len(text.encode()) for text in texts], [_counted[key] for key in keys]]
 
     specials = load_tokenizer(tokenizer_path).get_added_tokens_decoder().values()
     margin = max((len(token.content) for token in specials), default=0) + 1
@@ -149,6 +156,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk: int = CHUNK, overl
 
 
 _loaded: dict[str, object] = {}
+_counted: dict[tuple[str, int, int], int] = {}
 
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

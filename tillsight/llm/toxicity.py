@@ -47,7 +47,7 @@ _WORD = re.compile(r"\w+")
 #: What the machine can say of an insult or threat, with the weight assumed before any label is seen.
 OUTPUTS = {"insult": 1.0, "aimed insult": 1.2, "denied insult": 0.4, "quoted insult": 0.5, "aimed threat": 1.5}
 _FEATURES = [*OUTPUTS, "share"]
-_PRIOR = np.array([-3.0, *OUTPUTS.values(), 0.0])
+_PRIOR = np.array([-2.0, *OUTPUTS.values(), 0.0])
 
 
 def memory(kind: str, span: int) -> dict[tuple[int, str], int]:
