@@ -15,7 +15,10 @@ from tillsight.sources.aliases import LINE_ALIASES, resolve_columns
 from tillsight.sources.tables import SCORES_SCHEMA
 
 # Text read as a missing value.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
+NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 # Exact header names per field, in priority order; the item description is
 # the last resort for a stock code.
