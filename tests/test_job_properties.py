@@ -126,6 +126,34 @@ def test_sweep_restart_reads_written_k(spark, sf0001, tmp_path, monkeypatch):
     assert labels.count() == points.count()
 
 
+def test_stopped_sweep_fits_only_unfinished_k_in_a_later_session(spark, sf0001, tmp_path, monkeypatch):
+    from tillsight.operators import segmentation as seg
+    from tillsight.session import output_root
+    points = segmentation.feature_points(spark, sf0001)
+    before = spark.sparkContext.getCheckpointDir()
+    real_fit, real_metrics = seg.fit_many, seg.all_metrics
+    fitted = []
+
+    def stop(*args, **kw):
+        raise KeyboardInterrupt
+
+    try:
+        spark.sparkContext.setCheckpointDir(str(tmp_path))
+        root = output_root(spark)
+        monkeypatch.setattr(seg, "all_metrics", stop)
+        with pytest.raises(KeyboardInterrupt):
+            seg.sweep(points, [2, 3], restarts=2, state_dir=seg.state_folder(spark, "sweep", "same input"))
+        # a new session makes a new checkpoint folder under the same setting
+        spark.sparkContext.setCheckpointDir(str(tmp_path))
+        assert output_root(spark) == root
+        monkeypatch.setattr(seg, "all_metrics", real_metrics)
+        monkeypatch.setattr(seg, "fit_many", lambda pts, ks, *a, **kw: fitted.append(list(ks)) or real_fit(pts, ks, *a, **kw))
+        metrics, _ = seg.sweep(points, [2, 3, 4], restarts=2, state_dir=seg.state_folder(spark, "sweep", "same input"))
+        assert fitted == [[4]] and sorted(r.k for r in metrics.collect()) == [2, 3, 4]
+    finally:
+        spark.sparkContext.setCheckpointDir(before.rsplit("/", 1)[0])
+
+
 def test_approx_silhouette_close_to_exact(spark, sf001):
     exact = quality.silhouette_score(spark, sf001).first()
     # a deliberately tiny sample only has to land near the exact value; the default sample scores all here

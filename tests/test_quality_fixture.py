@@ -48,3 +48,16 @@ def test_vectors_of_different_length_fail(spark):
     bad = spark.createDataFrame([(1, [0.0, 1.0], [0]), (2, [1.0], [1])], "id long, vec array<double>, labels array<int>")
     with pytest.raises(ValueError, match="differ in length"):
         dims(bad)
+
+
+def test_identical_points_score_zero(spark):
+    rows = [(i, [0.1, 1234.567, -3.3], [i % 2]) for i in range(8)]
+    same = spark.createDataFrame(rows, "id long, vec array<double>, labels array<int>")
+    assert silhouette(same, 3).first().silhouette == 0
+
+
+def test_close_points_far_from_the_origin(spark):
+    at = 1e6
+    rows = [(1, [at], [0]), (2, [at + 2e-3], [0]), (3, [at + 6e-3], [1]), (4, [at + 10e-3], [1])]
+    pts = spark.createDataFrame(rows, "id long, vec array<double>, labels array<int>")
+    assert silhouette(pts, 1).first().silhouette == pytest.approx(0.543056, abs=1e-5)

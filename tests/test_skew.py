@@ -1,5 +1,5 @@
 """One customer holding a third of all lines (made-up lines built by the test):
-positions, windows and features stay exact on the distributed path."""
+positions, windows and features stay exact."""
 
 import datetime as dt
 
@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from tests.fixtures import write_tables
-from tillsight.operators.ranking import SINGLE_TASK_CONF
 from tillsight.operators.sequences import build_vocabulary, encode_tokens, next_token_windows
 from tillsight.plans import customers, sequences
 
@@ -32,17 +31,13 @@ def skewed(tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("skew")), invoice_lines=df), df
 
 
-def test_hot_customer_on_distributed_path(spark, skewed):
+def test_hot_customer(spark, skewed):
     folder, df = skewed
-    spark.conf.set(SINGLE_TASK_CONF, "100")
-    try:
-        seqs = sequences.customer_sku_sequences(spark, folder).toPandas()
-        feats = customers.load_customer_features(spark, folder).toPandas().set_index("customer_id")
-        enc = encode_tokens(sequences.load_sequences(spark, folder),
-                            build_vocabulary(sequences.load_sequences(spark, folder)))
-        windows = next_token_windows(enc, seq_len=50, chunk=100).toPandas()
-    finally:
-        spark.conf.unset(SINGLE_TASK_CONF)
+    seqs = sequences.customer_sku_sequences(spark, folder).toPandas()
+    feats = customers.load_customer_features(spark, folder).toPandas().set_index("customer_id")
+    enc = encode_tokens(sequences.load_sequences(spark, folder),
+                        build_vocabulary(sequences.load_sequences(spark, folder)))
+    windows = next_token_windows(enc, seq_len=50, chunk=100).toPandas()
     df = df.assign(cid=df.customer_id.str.slice(0, 5).astype(int), ts=pd.to_datetime(df.invoice_date))
     hot = df[df.cid == 11873].sort_values(["ts", "line_no"])
     got = seqs[seqs.customer_id == 11873].sort_values("pos")

@@ -5,14 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Invoice timestamps come in these two export formats.
-TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
-
-# Shape of text each format can parse; checked first so that parsing rarely fails.
-FORMAT_SHAPES = {
-    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-    "M/d/yyyy H:mm": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
-}
+# Invoice timestamps read "2020-12-02 09:00:00" or, month first, "12/2/2020 9:00".
+YEAR_FIRST = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # Smallest double step above 1.0; reconstruction errors are floored here before log10.
 MACHINE_EPSILON = 2.220446049250313e-16
@@ -23,14 +18,10 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_timestamp(c: Column, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
-    """Parse text with the first matching format; impossible dates and junk give null."""
-    parsed = [
-        F.when(c.rlike(FORMAT_SHAPES[fmt]), F.try_to_timestamp(c, F.lit(fmt))) if fmt in FORMAT_SHAPES
-        else F.try_to_timestamp(c, F.lit(fmt))
-        for fmt in formats
-    ]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+def parse_timestamp(c: Column) -> Column:
+    """Wall-clock time from either format, whatever the session's time zone; impossible dates and junk give null."""
+    text = F.regexp_replace(c, MONTH_FIRST, "$3-$1-$2 $4:$5:00")
+    return F.when(c.rlike(YEAR_FIRST) | c.rlike(MONTH_FIRST), text.try_cast("timestamp_ntz"))
 
 
 def parse_customer_id(c: Column) -> Column:

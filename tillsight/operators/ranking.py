@@ -1,144 +1,94 @@
 """Distributed ranks, running totals and exact quantiles.
 
 A window without ``partitionBy`` sends every row to one task. These helpers
-instead range-partition the rows on the full ordering key, number rows inside
-each range partition, and add per-partition offsets computed from one small
-aggregate (one row per partition and group). A hot key cannot overload a task:
-values are collapsed to (value, count) before ranking, and row numbering
-orders by a unique key, so range partitions split any large group.
+cut the ordering into fixed ranges instead: rows are numbered inside each
+range, and each range adds the totals of all earlier ones, which come from a
+small aggregate. The ranges follow from the values alone, so they need no look
+at the data and stay the same when a task is retried. A hot value cannot
+overload a task: values are collapsed to (value, count) before they are ranked.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillsight.session import checkpoint_dir, shuffle_partitions
+RANGES_PER_DOUBLING = 1024
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint rows whose range-partition id is read by two plan branches.
+def value_range(c: Column) -> Column:
+    """A number that rises with the value and splits every doubling of it into 1,024 ranges.
 
-    The id comes from ``spark_partition_id()``, which Spark may evaluate
-    again in each branch; a reliable checkpoint (shared storage named by
-    ``spark.checkpoint.dir``) fixes it once and also cuts the lineage.
+    Equal values share a range. Zero has one of its own, infinity and NaN the highest.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    x = c.cast("double")
+    size = F.floor(F.least(F.log2(F.abs(x)), F.lit(1100.0)) * RANGES_PER_DOUBLING) + 2048 * RANGES_PER_DOUBLING
+    return F.when(x > 0, size).when(x < 0, -size).otherwise(0)
 
 
-# Up to this many rows, one task numbers them with a plain window; beyond it
-# the range-partitioned path spreads the work over many tasks. The session
-# setting ``spark.tillsight.singleTaskRows`` overrides it.
-SINGLE_TASK_ROWS = 2_000_000
-SINGLE_TASK_CONF = "spark.tillsight.singleTaskRows"
-# Inputs whose planned size exceeds this are taken as large without counting.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
+def _add_earlier_ranges(df: DataFrame, groups: list[str], ranges: list[str], measures: dict[str, str]) -> DataFrame:
+    """Add to each row, under the given names, the sums of columns over all earlier ranges of its group.
 
-
-def plan_size(df: DataFrame) -> int | None:
-    """Spark's size estimate of the optimized plan (the statistic broadcast decisions use)."""
-    try:
-        v = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(v if isinstance(v, int) else v.toString())
-    except Exception:
-        return None
-
-
-def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
-
-    A large planned size answers no without running anything; otherwise a
-    distributed count (partial counts per task) decides.
+    Nested ranges are added up one level at a time, so no window holds more
+    rows than one level has ranges.
     """
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_ROWS)))
-    size = plan_size(df)
-    if size is not None and size > SINGLE_TASK_BYTES:
-        return False
-    return df.count() <= limit
-
-
-def _order(cols: list) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
-def positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
-              sum_col: str | None = None, n_buckets: int | None = None,
-              position_col: str = "position", running_col: str = "running_sum") -> DataFrame:
+    totals = {out: F.lit(0) for out in measures.values()}
+    for depth in range(len(ranges), 0, -1):
+        outer, level = groups + ranges[:depth - 1], ranges[depth - 1]
+        before = Window.partitionBy(*outer).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        sums = df.groupBy(*outer, level).agg(*[F.sum(c).alias(out) for c, out in measures.items()])
+        earlier = sums.select(*outer, level, *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(f"{out}{depth}")
+                                               for out in measures.values()])
+        df = df.join(earlier, [*outer, level])
+        totals = {out: total + F.col(f"{out}{depth}") for out, total in totals.items()}
+    return df.withColumns(totals)
+
+
+def positions(df: DataFrame, order_cols: list, ranges: list[Column], group_cols: list[str] | None = None,
+              sum_col: str | None = None, position_col: str = "position", running_col: str = "running_sum") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order within each group, without one task per group.
 
-    ``order_cols`` should make the order unique; ties get arbitrary but
-    distinct positions. With ``sum_col`` a running sum in the same order is
+    ``ranges`` never fall along that order, are never null, and split a group
+    into parts that one task can sort; a later one splits the ranges of those
+    before it. ``order_cols`` should make the order unique; ties get arbitrary
+    but distinct positions. With ``sum_col`` a running sum in the same order is
     added as ``running_col``.
     """
     groups = list(group_cols or [])
-    spark = df.sparkSession
-    n_buckets = n_buckets or shuffle_partitions(spark)
-    order = _order(order_cols)
-    if fits_one_task(df):
-        w = Window.partitionBy(*groups).orderBy(*order)
-        out = df.withColumn(position_col, F.row_number().over(w).cast("bigint"))
-        if sum_col:
-            out = out.withColumn(running_col, F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        return out
-    ranged = (df.repartitionByRange(n_buckets, *[F.col(g) for g in groups], *order)
-                .withColumn("_b", F.spark_partition_id()))
-    w = Window.partitionBy("_b", *groups).orderBy(*order)
-    local = ranged.withColumn("_rn", F.row_number().over(w))
-    if sum_col:
-        local = local.withColumn("_rs", F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = _materialize(local)
-    aggs = [F.count(F.lit(1)).alias("_bn")]
-    if sum_col:
-        aggs.append(F.sum(sum_col).alias("_bs"))
-    totals = local.groupBy("_b", *groups).agg(*aggs)
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_on", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
-    keep = ["_b", *groups, "_on"]
+    names = [f"_range{i}" for i in range(len(ranges))]
+    cut = df.withColumns(dict(zip(names, ranges)) | {"_one": F.lit(1).cast("bigint")})
+    measures = {"_one": "_rows_before"} | ({sum_col: "_sum_before"} if sum_col else {})
+    out = _add_earlier_ranges(cut, groups, names, measures)
+    w = Window.partitionBy(*groups, *names).orderBy(*order_cols)
+    out = out.withColumn(position_col, (F.col("_rows_before") + F.row_number().over(w)).cast("bigint"))
     if sum_col:
-        offsets = offsets.withColumn("_os", F.coalesce(F.sum("_bs").over(before), F.lit(0)))
-        keep.append("_os")
-    # One row per (range partition, group) that occurs: bounded by buckets + groups.
-    out = local.join(offsets.select(*keep), on=["_b", *groups])
-    out = out.withColumn(position_col, (F.col("_on") + F.col("_rn")).cast("bigint"))
-    if sum_col:
-        out = out.withColumn(running_col, F.col("_os") + F.col("_rs"))
-    return out.drop("_b", "_rn", "_on", "_rs", "_os")
+        within = F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        out = out.withColumn(running_col, F.col("_sum_before") + within)
+    return out.select(*df.columns, position_col, *([running_col] if sum_col else []))
 
 
 def value_positions(df: DataFrame, value_col: str, group_cols: list[str] | None = None,
-                    n_buckets: int | None = None) -> DataFrame:
+                    weight_col: str | None = None) -> DataFrame:
     """Collapse a column to (group, value, count) with the zero-based start position of
     each value in ascending order and the group size ``n``.
 
-    Null values are left out. The result has one row per distinct value, so a
-    value held by a third of all rows is still one row.
+    Null values are left out. ``weight_col`` says how many rows each row stands
+    for. The result has one row per distinct value, so a value held by a third
+    of all rows is still one row.
     """
     groups = list(group_cols or [])
-    spark = df.sparkSession
-    n_buckets = n_buckets or shuffle_partitions(spark)
-    counts = (df.filter(F.col(value_col).isNotNull())
-                .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("c")))
-    if fits_one_task(df):
-        w = Window.partitionBy(*groups).orderBy(value_col)
-        return counts.select(*groups, value_col, "c",
-                             F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
-                             F.sum("c").over(Window.partitionBy(*groups)).alias("n"))
-    ranged = (counts.repartitionByRange(n_buckets, *[F.col(g) for g in groups], F.col(value_col))
-                    .withColumn("_b", F.spark_partition_id()))
-    w = Window.partitionBy("_b", *groups).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = _materialize(ranged.withColumn("_cb", F.coalesce(F.sum("c").over(w), F.lit(0))))
-    totals = local.groupBy("_b", *groups).agg(F.sum("c").alias("_bn"))
-    wo = Window.partitionBy(*groups).orderBy("_b")
-    offsets = (totals
-               .withColumn("_on", F.coalesce(F.sum("_bn").over(wo.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("n", F.sum("_bn").over(Window.partitionBy(*groups))))
-    out = local.join(offsets.select("_b", *groups, "_on", "n"), on=["_b", *groups])
-    return out.select(*groups, value_col, "c", (F.col("_on") + F.col("_cb")).alias("start"), "n")
-
-
-def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[str, bool]],
-                              n_buckets: int | None = None) -> DataFrame:
+    rows = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = df.filter(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(rows.alias("c"))
+    cut = counts.withColumn("_range", value_range(F.col(value_col)))
+    by_range = cut.groupBy(*groups, "_range").agg(F.sum("c").alias("_c"))
+    order = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_range.select(*groups, "_range", F.coalesce(F.sum("_c").over(order), F.lit(0)).alias("_before"),
+                              F.sum("_c").over(Window.partitionBy(*groups)).alias("n"))
+    w = Window.partitionBy(*groups, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_before") + F.coalesce(F.sum("c").over(w), F.lit(0))
+    return cut.join(earlier, [*groups, "_range"]).select(*groups, value_col, "c", start.alias("start"), "n")
+
+
+def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[str, bool]]) -> DataFrame:
     """Percentile ranks with ties sharing the mean of the 1-based positions they occupy.
 
     ``columns`` maps an output name to (input column, ascending). A rank lies
@@ -152,7 +102,7 @@ def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[
         F.struct(F.lit(name).alias("metric"), F.col(src).cast("double").alias("value"))
         for name, (src, _) in columns.items()
     ])))
-    ranks = value_positions(long, "value", ["metric"], n_buckets)
+    ranks = value_positions(long, "value", ["metric"])
     asc_pos = F.col("start") + (F.col("c") + 1) / 2.0
     ascending = F.create_map(*[x for name, (_, asc) in columns.items() for x in (F.lit(name), F.lit(asc))])
     pct = F.when(ascending[F.col("metric")], asc_pos / F.col("n")).otherwise((F.col("n") + 1 - asc_pos) / F.col("n"))
@@ -162,16 +112,17 @@ def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[
 
 
 def exact_quantiles(df: DataFrame, value_col: str, qs: list[float], group_cols: list[str] | None = None,
-                    n_buckets: int | None = None) -> DataFrame:
+                    weight_col: str | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at zero-based position q·(n−1).
 
     Works on (value, count) positions, so no task ever holds all values of a
     group. Each distinct value emits only the order statistics it covers
     (at most two per q), then one tiny aggregate interpolates.
+    ``weight_col`` says how many rows each row stands for.
     Returns (group..., q, value).
     """
     groups = list(group_cols or [])
-    pos = value_positions(df, value_col, groups, n_buckets)
+    pos = value_positions(df, value_col, groups, weight_col)
     wanted = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.lit(i).alias("qi")) for i, q in enumerate(qs)])
     with_q = pos.select(*groups, value_col, "c", "start", "n", F.inline(wanted))
     exact_pos = F.col("q") * (F.col("n") - 1)
@@ -191,20 +142,24 @@ def exact_quantiles(df: DataFrame, value_col: str, qs: list[float], group_cols:
     return agg.select(*groups, "q", value.cast("double").alias("value"))
 
 
-def quantiles_by_name(df: DataFrame, columns: dict[str, str], q: float) -> Column:
+def quantiles_by_name(df: DataFrame, columns: dict[str, str], q: float, weight_col: str | None = None) -> Column:
     """Exact q-quantiles of several columns from one pass, as one struct-valued scalar subquery.
 
     ``columns`` maps a field name to an input column; read a value as
     ``result[name]``.
     """
-    long = df.select(F.inline(F.array(*[
+    long = df.select(*([weight_col] if weight_col else []), F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value")) for name, c in columns.items()
     ])))
-    qs = exact_quantiles(long, "value", [q], ["metric"])
+    qs = exact_quantiles(long, "value", [q], ["metric"], weight_col)
     row = qs.agg(*[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in columns])
     return row.select(F.struct(*[F.col(n) for n in columns])).scalar()
 
 
-def quantile_scalar(df: DataFrame, value_col: str, q: float) -> Column:
-    """One exact quantile of a column as a scalar-subquery column."""
-    return exact_quantiles(df, value_col, [q]).select("value").scalar()
+def quantile_by_group(df: DataFrame, value_col: str, q: float, group_col: str) -> Column:
+    """One exact quantile per group as a map-valued scalar subquery; read a row's own as ``result[group]``.
+
+    For groups that are few and known, such as features or variants.
+    """
+    per_group = exact_quantiles(df, value_col, [q], [group_col])
+    return per_group.agg(F.map_from_entries(F.collect_list(F.struct(group_col, "value")))).scalar()

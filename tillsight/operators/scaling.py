@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillsight.operators.features import FEATURE_COLUMNS
-from tillsight.operators.ranking import positions
+from tillsight.operators.ranking import positions, value_range
 
 
 def feature_matrix(features: DataFrame, cols: list[str] = FEATURE_COLUMNS, key: str = "customer_id") -> DataFrame:
@@ -62,7 +62,7 @@ def tail_holdout(points: DataFrame, train_fraction: float = 0.8, key: str = "cus
     """First ⌈train_fraction·n⌉ keys in ascending order train; the rest validate."""
     n = points.agg(F.count(F.lit(1))).scalar()
     cut = F.ceil(n * F.lit(train_fraction))
-    pos = positions(points.select(key), [key])
+    pos = positions(points.select(key), [key], [value_range(F.col(key))])
     return pos.select(key, F.when(F.col("position") <= cut, "train").otherwise("validation").alias("split"))
 
 

@@ -1,7 +1,8 @@
 """k sweeps: fit k-means for each k, score every k in one pass, keep the best.
 
-Per-k results are written under a state folder as they finish, so a restarted
-sweep reads the k values already written instead of refitting them.
+The centres of each k are written under a state folder as soon as its restarts
+are done, and the scores once all are, so a restarted sweep neither refits nor
+rescores the k values already written.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ import hashlib
 import json
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillsight.operators.kmeans import assign, fit_many
+from tillsight.operators.kmeans import KMeansModel, assign, fit_many
 from tillsight.operators.quality import all_metrics
 from tillsight.session import checkpoint_dir, output_root
 
@@ -46,36 +48,59 @@ def state_folder(spark: SparkSession, name: str, *parts) -> str:
     return f"{output_root(spark)}/{name}-{tag}"
 
 
-def _completed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """(k, batch) pairs whose results were fully written, or None before the first batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state_dir + "/done")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+def _saved(spark: SparkSession, state_dir: str, part: str) -> DataFrame | None:
+    """A table of the restart state, or None before anything was written to it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{part}")
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
-    return spark.read.parquet(state_dir + "/done")
+    return spark.read.schema(_STATE_COLUMNS[part]).parquet(f"{state_dir}/{part}")
+
+
+_STATE_COLUMNS = {
+    "models": "k int, centers array<array<double>>, cost double",
+    "done": "k int, batch string",
+}
+
+
+def _fit_or_read(points: DataFrame, ks: list[int], restarts: int, seed: int, max_iter: int,
+                 state_dir: str | None) -> dict[int, KMeansModel]:
+    """The best model per k: read where an earlier run wrote it, else fitted and written."""
+    spark = points.sparkSession
+    saved = _saved(spark, state_dir, "models") if state_dir else None
+    rows = saved.filter(F.col("k").isin(ks)).collect() if saved is not None else []
+    models = {r["k"]: KMeansModel(r["k"], 0, np.array(r["centers"]), r["cost"], converged=True) for r in rows}
+
+    def save(model: KMeansModel) -> None:
+        row = (model.k, model.centers.tolist(), float(model.cost))
+        spark.createDataFrame([row], _STATE_COLUMNS["models"]).coalesce(1).write.mode("append").parquet(f"{state_dir}/models")
+
+    missing = [k for k in ks if k not in models]
+    if missing:
+        models |= fit_many(points, missing, restarts, seed, max_iter, on_fitted=save if state_dir else None)
+    return models
 
 
 def sweep(points: DataFrame, ks: list[int] = DEFAULT_KS, restarts: int = 10, seed: int = 1337,
-          state_dir: str | None = None, max_iter: int = 300,
+          state_dir: str | None = None, max_iter: int = 10_000,
           silhouette_sample: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit and score every k; return (metrics per k, labels of every k as ``labels`` array).
 
     ``points`` is (id, vec). Metrics hold silhouette, Davies–Bouldin,
     Calinski–Harabasz, cluster sizes and within-cluster cost per k. With a
-    ``state_dir``, each batch of k values is appended there tagged with a
-    batch id, and a batch counts only once its ``done`` rows are written, so
-    a stopped sweep refits only the k values it had not finished. The exact
+    ``state_dir``, each k's centres are written there when its restarts are
+    done; scores and labels follow together, tagged with a batch id, and count
+    only once their ``done`` rows are written. A stopped sweep thus refits only
+    the k values it had not finished. The exact
     silhouette is quadratic in the number of points; ``silhouette_sample``
     scores a hashed sample instead for very large inputs.
     """
     spark = points.sparkSession
-    done = _completed(spark, state_dir) if state_dir else None
+    done = _saved(spark, state_dir, "done") if state_dir else None
     done_ks = {r["k"] for r in done.select("k").collect()} if done is not None else set()
     todo = [k for k in ks if k not in done_ks]
     table = labelled = None
     if todo:
-        models = fit_many(points, todo, restarts, seed, max_iter)
+        models = _fit_or_read(points, todo, restarts, seed, max_iter, state_dir)
         labelled = assign(points, [models[k].centers for k in todo])
         checkpoint_dir(spark)
         labelled = labelled.checkpoint(eager=True)
@@ -98,7 +123,7 @@ def sweep(points: DataFrame, ks: list[int] = DEFAULT_KS, restarts: int = 10, see
         table.drop("run").withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("k").parquet(state_dir + "/metrics")
         spark.createDataFrame([(k, batch) for k in todo], "k int, batch string").coalesce(1) \
              .write.mode("append").parquet(state_dir + "/done")
-    done = _completed(spark, state_dir).filter(F.col("k").isin(ks))
+    done = _saved(spark, state_dir, "done").filter(F.col("k").isin(ks))
     metrics = spark.read.parquet(state_dir + "/metrics").join(done, ["k", "batch"]).drop("batch")
     long = spark.read.parquet(state_dir + "/labels").join(F.broadcast(done), ["k", "batch"])
     labels = (long.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("k", "label"))).alias("s"))

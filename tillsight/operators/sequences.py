@@ -2,8 +2,8 @@
 
 Sequences stay in long form (customer_id, pos, token). Numbering positions
 and building context windows never puts a whole customer into one task: a
-wholesale customer with a large share of all lines is split by range
-partitioning (positions) or into fixed-size position chunks with a small halo
+wholesale customer with a large share of all lines is split by day
+(positions) or into fixed-size position chunks with a small halo
 (windows). Sampling and train/validation splits select rows by a seeded hash,
 so they do not depend on how the input is partitioned.
 """
@@ -27,7 +27,8 @@ def customer_sequences(clean: DataFrame, order_cols: tuple[str, ...] = ("invoice
     """One token per clean line, numbered 1..n per customer in purchase order."""
     tokens = clean.select("customer_id", *order_cols,
                           F.coalesce(strip_ws(F.col("stock_code")), F.lit(null_token)).alias("token"))
-    numbered = positions(tokens, list(order_cols), group_cols=["customer_id"], position_col="pos")
+    day = F.coalesce(F.unix_date(F.to_date(order_cols[0])), F.lit(-2 ** 31))
+    numbered = positions(tokens, list(order_cols), [day], group_cols=["customer_id"], position_col="pos")
     return numbered.select("customer_id", F.col("pos").cast("int").alias("pos"), "token")
 
 
@@ -75,11 +76,10 @@ def next_token_windows(encoded: DataFrame, seq_len: int = 50, chunk: int = 4096,
 def last_windows(encoded: DataFrame, seq_len: int = 50) -> DataFrame:
     """Each customer's last ``seq_len`` ids in order, left-padded; one-token customers included.
 
-    Only the last ``seq_len`` rows per customer are collected, so a group
-    never exceeds ``seq_len`` rows.
+    Each task keeps at most ``seq_len`` rows of a customer before the shuffle.
     """
-    lengths = encoded.groupBy("customer_id").agg(F.max("pos").alias("_n"))
-    tail = encoded.join(lengths, "customer_id").filter(F.col("pos") > F.col("_n") - seq_len)
+    latest = Window.partitionBy("customer_id").orderBy(F.desc("pos"))
+    tail = encoded.withColumn("_age", F.row_number().over(latest)).filter(F.col("_age") <= seq_len)
     grouped = tail.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("pos", "token_id"))).alias("_s"))
     return grouped.select("customer_id", left_pad(F.col("_s.token_id"), seq_len).alias("window"))
 
@@ -101,7 +101,7 @@ def vocabulary_coverage(seqs: DataFrame, vocab: DataFrame) -> DataFrame:
     vocab_size = vocab.agg(F.count(F.lit(1))).scalar()
     distinct = seqs.agg(F.count_distinct("token")).scalar()
     return stats.select(vocab_size.alias("vocab_size"), distinct.alias("n_distinct_tokens"), "n_tokens", "n_unknown",
-                        ((F.col("n_tokens") - F.col("n_unknown")) / F.col("n_tokens")).alias("coverage"))
+                        F.try_divide(F.col("n_tokens") - F.col("n_unknown"), F.col("n_tokens")).alias("coverage"))
 
 
 # ---- seeded selection -------------------------------------------------------------------------
@@ -146,7 +146,7 @@ def kth_smallest_hash_key(keyed: DataFrame, key_cols: list[str], k: int, n: int)
         c = keyed.agg(F.count_if(below).alias("lo"), F.count_if(inside).alias("band")).first()
         if c["lo"] < k <= c["lo"] + c["band"]:
             band = keyed.filter(inside)
-            pos = positions(band, ["_h", *key_cols])
+            pos = positions(band, ["_h", *key_cols], [F.shiftright("_h", 40)])
             return pos.filter(F.col("position") == k - c["lo"]).select("_h", *key_cols).first()
         delta *= 4
 

@@ -13,7 +13,7 @@ from tillsight.operators.sequences import (
     build_vocabulary, encode_tokens, hash_split, last_windows, next_token_windows, sample_rows,
 )
 from tillsight.plans.anomaly_scoring import FEATURE_DIM, trained_autoencoder
-from tillsight.plans.segmentation import feature_points, seed_stability_for, segment_points, summarize_spread
+from tillsight.plans.segmentation import feature_points, input_version, seed_stability_for, segment_points, summarize_spread
 from tillsight.operators.segments import impact_report
 from tillsight.plans.sequences import load_sequences
 from tillsight.session import write_table
@@ -45,8 +45,8 @@ _TRAINED: dict[tuple, tuple] = {}
 
 def trained_sequence_model(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3,
                            cap: int | None = None, seed: int = 1337):
-    """Fit the next-purchase model once per session and settings; later jobs reuse it."""
-    key = (id(spark), tables_dir, epochs, patience, cap, seed)
+    """Fit the next-purchase model once per session, settings and input files; later jobs reuse it."""
+    key = (id(spark), input_version(spark, tables_dir), epochs, patience, cap, seed)
     if key not in _TRAINED:
         split, last, vocab_size = sequence_inputs(spark, tables_dir, cap=cap, seed=seed)
         split = write_table(split, "training_windows")
@@ -66,7 +66,7 @@ _EMBEDDED: dict[tuple, DataFrame] = {}
 
 def embedded_points(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
     """(id, vec) of a learned embedding, written once per session and reused by later jobs."""
-    key = (id(spark), tables_dir, variant)
+    key = (id(spark), input_version(spark, tables_dir), variant)
     if key not in _EMBEDDED:
         if variant == "ae":
             points, weights, _ = trained_autoencoder(spark, tables_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators.quality import all_metrics, calinski_harabasz, davies_bouldin, dims, sampled_silhouette, silhouette
 from tillsight.plans.vectors import STANDARDIZED_FEATURES_SQL, load_standardized
+from tillsight.session import checkpoint_dir
 from tillsight.sources.tables import read_embeddings, read_segment_labels
 
 _FEATURE_POINTS_SQL = f"""
@@ -68,6 +69,9 @@ CALINSKI_HARABASZ_INDEX_SQL = f"SELECT n_points, n_labels, calinski_harabasz FRO
 EMBEDDING_CLUSTER_QUALITY_SQL = _metrics_sql(_EMBEDDING_POINTS_SQL)
 
 
+ALL_SCORES = ["n_points", "n_labels", "silhouette", "davies_bouldin", "calinski_harabasz"]
+
+
 def feature_segment_points(spark: SparkSession, tables_dir: str, variant: str = "features") -> DataFrame:
     """Standardized vectors of customers holding a saved label of ``variant``."""
     labels = read_segment_labels(spark, tables_dir).filter(F.col("variant") == variant)
@@ -83,31 +87,42 @@ def embedding_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.array("label").alias("labels"))
 
 
+def _fixed(points: DataFrame) -> DataFrame:
+    """Points written once, as every score reads them several times."""
+    checkpoint_dir(points.sparkSession)
+    return points.checkpoint()
+
+
+def _one_row(scores: DataFrame, *columns: str) -> DataFrame:
+    """The scores of the only labeling; without any points, counts of 0 and null scores."""
+    return scores.agg(*[(F.coalesce(F.max(c), F.lit(0)) if c.startswith("n_") else F.max(c)).alias(c) for c in columns])
+
+
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = feature_segment_points(spark, tables_dir).cache()
-    return silhouette(pts, dims(pts)).select("n_points", "n_labels", "silhouette")
+    pts = _fixed(feature_segment_points(spark, tables_dir))
+    return _one_row(silhouette(pts, dims(pts)), "n_points", "n_labels", "silhouette")
 
 
 def approx_silhouette(spark: SparkSession, tables_dir: str, sample_size: int = 5000) -> DataFrame:
-    pts = feature_segment_points(spark, tables_dir).cache()
-    return sampled_silhouette(pts, dims(pts), sample_size).select("n_points", "n_scored", "silhouette")
+    pts = _fixed(feature_segment_points(spark, tables_dir))
+    return _one_row(sampled_silhouette(pts, dims(pts), sample_size), "n_points", "n_scored", "silhouette")
 
 
 def davies_bouldin_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = feature_segment_points(spark, tables_dir).cache()
-    return davies_bouldin(pts, dims(pts)).select("n_points", "n_labels", "davies_bouldin")
+    pts = _fixed(feature_segment_points(spark, tables_dir))
+    return _one_row(davies_bouldin(pts, dims(pts)), "n_points", "n_labels", "davies_bouldin")
 
 
 def calinski_harabasz_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = feature_segment_points(spark, tables_dir).cache()
-    return calinski_harabasz(pts, dims(pts)).select("n_points", "n_labels", "calinski_harabasz")
+    pts = _fixed(feature_segment_points(spark, tables_dir))
+    return _one_row(calinski_harabasz(pts, dims(pts)), "n_points", "n_labels", "calinski_harabasz")
 
 
 def cluster_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = feature_segment_points(spark, tables_dir).cache()
-    return all_metrics(pts, dims(pts)).drop("run")
+    pts = _fixed(feature_segment_points(spark, tables_dir))
+    return _one_row(all_metrics(pts, dims(pts)), *ALL_SCORES)
 
 
 def embedding_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = embedding_points(spark, tables_dir).cache()
-    return all_metrics(pts, dims(pts)).drop("run")
+    pts = _fixed(embedding_points(spark, tables_dir))
+    return _one_row(all_metrics(pts, dims(pts)), *ALL_SCORES)

@@ -16,6 +16,11 @@ from tillsight.sources.sinks import write_labels_per_variant, write_small_csv
 from tillsight.sources.tables import table_path
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever the files of the invoice lines do."""
+    return files_fingerprint(spark, [table_path(tables_dir, "invoice_lines")])
+
+
 def feature_points(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """(id, vec) of standardized customer features, checkpointed for iterative fitting."""
     checkpoint_dir(spark)
@@ -35,7 +40,7 @@ def segment_points(spark: SparkSession, points: DataFrame, variant: str, tables_
     variant is chosen later; they are not on a common scale.
     """
     if identity is None:
-        identity = files_fingerprint(spark, [table_path(tables_dir, "invoice_lines")])
+        identity = input_version(spark, tables_dir)
     state = state_folder(spark, f"sweep-{variant}", tables_dir, ks, restarts, seed, identity)
     metrics, labels = sweep(points, ks, restarts, seed, state)
     k = best_k(metrics)

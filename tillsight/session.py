@@ -67,13 +67,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their result tables.
 
-    ``spark.tillsight.outputDir`` wins when set; otherwise a ``tables``
-    folder beside the checkpoint data is used.
+    ``spark.tillsight.outputDir`` wins when set; otherwise it is a folder beside
+    the sessions' own checkpoint folders, so that a later session with the same
+    checkpoint setting finds what an earlier one left.
     """
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tillsight-tables"
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0] + "/tillsight-tables"
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:
