@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["invoice_lines", "legacy_lines", "anomaly_scores", "segment_labels", "embeddings"]
+TABLES = ["invoice_lines", "legacy_lines", "anomaly_scores", "segment_labels", "embeddings", "anomaly_score_runs", "segment_label_runs"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,7 +28,7 @@ def test_positions_and_quantiles(spark):
     rng = np.random.default_rng(1)
     vals = np.concatenate([rng.integers(-15, 15, size=400), rng.normal(scale=1e6, size=100)]).astype(float)
     df = spark.createDataFrame([(i, float(v), int(i % 4)) for i, v in enumerate(vals)], "k long, v double, g int")
-    ranges = [value_range(F.col("v")), value_range(F.col("k"))]
+    ranges = [value_range(F.col("v")), F.col("v"), value_range(F.col("k"))]
     pos = positions(df, ["v", "k"], ranges, group_cols=["g"], sum_col="v").toPandas()
     assert len(pos) == 500
     for _, part in pos.groupby("g"):
@@ -47,11 +47,13 @@ def test_value_ranges_rise_with_the_value(spark):
 
 
 def test_cumulative_share_with_equal_and_missing_scores(spark):
-    df = spark.createDataFrame([(3, 1.0, 4.0), (1, 1.0, 1.0), (2, None, 2.0), (4, -1.0, 3.0)],
+    # 5000.01 and 5000.02 lie in one range although their customers' order is the other way round
+    close = [(900, 5000.02, 0.0), (5, 5000.01, 0.0)]
+    df = spark.createDataFrame([(3, 1.0, 4.0), (1, 1.0, 1.0), (2, None, 2.0), (4, -1.0, 3.0), *close],
                                "customer_id long, score double, amount double")
     rows = cumulative_share(df, "score", "amount").orderBy("position").collect()
-    assert [r.customer_id for r in rows] == [1, 3, 4, 2]
-    assert [r.spend_share for r in rows] == pytest.approx([0.1, 0.5, 0.8, 1.0])
+    assert [r.customer_id for r in rows] == [900, 5, 1, 3, 4, 2]
+    assert [r.spend_share for r in rows] == pytest.approx([0, 0, 0.1, 0.5, 0.8, 1.0])
 
 
 def test_last_window_of_a_long_history(spark):

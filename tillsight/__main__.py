@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 
 from tillsight.plans import (
-    anomalies, anomaly_scoring, customers, embeddings, lines, quality, reports, segment_reports, segmentation,
+    anomalies, anomaly_scoring, customers, embeddings, history, lines, quality, reports, segment_reports, segmentation,
     sequences, vectors,
 )
 from tillsight.session import build_session
 
 PLAN_MODULES = [lines, customers, reports, vectors, segment_reports, quality, segmentation, sequences, anomalies,
-                anomaly_scoring, embeddings]
+                anomaly_scoring, embeddings, history]
 
 
 def find_job(name: str):

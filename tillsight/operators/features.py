@@ -74,13 +74,20 @@ def with_recency(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("recency_days", micros / F.lit(86400e6))
 
 
-def rfm_ranks(features: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Percentile ranks r (recency, descending), f (tx_count) and m (spend) per customer."""
+def rfm_ranks(features: DataFrame, key: str = "customer_id", group_cols: list[str] | None = None) -> DataFrame:
+    """Percentile ranks r (recency, descending), f (tx_count) and m (spend) per customer, within each group."""
     return tie_average_percent_ranks(features, key, {
         "r_rank": ("recency_days", False),
         "f_rank": ("tx_count", True),
         "m_rank": ("spend_sum", True),
-    })
+    }, group_cols)
+
+
+def rfm_score(favor_recent: bool = False) -> Column:
+    """Weighted sum of the three ranks; ``favor_recent`` turns the recency rank round."""
+    wr, wf, wm = RFM_WEIGHTS
+    r = F.col("r_rank") if favor_recent else (1 - F.col("r_rank"))
+    return wr * r + wf * F.col("f_rank") + wm * F.col("m_rank")
 
 
 def customer_features_exact(clean: DataFrame, spend: Column | None = None, favor_recent: bool = False,
@@ -108,10 +115,7 @@ def features_from_rollup(rollup: DataFrame, favor_recent: bool = False, keep_ran
         F.coalesce(F.col("basket_size_mean"), F.lit(0.0)).alias("basket_size_mean"),
     )
     ranks = rfm_ranks(base)
-    wr, wf, wm = RFM_WEIGHTS
-    r = F.col("r_rank") if favor_recent else (1 - F.col("r_rank"))
-    score = wr * r + wf * F.col("f_rank") + wm * F.col("m_rank")
-    out = base.join(ranks, "customer_id").withColumn("rfm_score", score)
+    out = base.join(ranks, "customer_id").withColumn("rfm_score", rfm_score(favor_recent))
     return out if keep_ranks else out.drop("r_rank", "f_rank", "m_rank")
 
 

@@ -25,7 +25,7 @@ def value_range(c: Column) -> Column:
     return F.when(x > 0, size).when(x < 0, -size).otherwise(0)
 
 
-def _add_earlier_ranges(df: DataFrame, groups: list[str], ranges: list[str], measures: dict[str, str]) -> DataFrame:
+def add_earlier_ranges(df: DataFrame, groups: list[str], ranges: list[str], measures: dict[str, str]) -> DataFrame:
     """Add to each row, under the given names, the sums of columns over all earlier ranges of its group.
 
     Nested ranges are added up one level at a time, so no window holds more
@@ -47,9 +47,9 @@ def positions(df: DataFrame, order_cols: list, ranges: list[Column], group_cols:
               sum_col: str | None = None, position_col: str = "position", running_col: str = "running_sum") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order within each group, without one task per group.
 
-    ``ranges`` never fall along that order, are never null, and split a group
-    into parts that one task can sort; a later one splits the ranges of those
-    before it. ``order_cols`` should make the order unique; ties get arbitrary
+    ``ranges``, compared in turn like ``order_cols``, never fall along that
+    order. They are never null and split a group into parts that one task can
+    sort. ``order_cols`` should make the order unique; ties get arbitrary
     but distinct positions. With ``sum_col`` a running sum in the same order is
     added as ``running_col``.
     """
@@ -57,7 +57,7 @@ def positions(df: DataFrame, order_cols: list, ranges: list[Column], group_cols:
     names = [f"_range{i}" for i in range(len(ranges))]
     cut = df.withColumns(dict(zip(names, ranges)) | {"_one": F.lit(1).cast("bigint")})
     measures = {"_one": "_rows_before"} | ({sum_col: "_sum_before"} if sum_col else {})
-    out = _add_earlier_ranges(cut, groups, names, measures)
+    out = add_earlier_ranges(cut, groups, names, measures)
     w = Window.partitionBy(*groups, *names).orderBy(*order_cols)
     out = out.withColumn(position_col, (F.col("_rows_before") + F.row_number().over(w)).cast("bigint"))
     if sum_col:
@@ -88,27 +88,28 @@ def value_positions(df: DataFrame, value_col: str, group_cols: list[str] | None
     return cut.join(earlier, [*groups, "_range"]).select(*groups, value_col, "c", start.alias("start"), "n")
 
 
-def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[str, bool]]) -> DataFrame:
+def tie_average_percent_ranks(df: DataFrame, key: str, columns: dict[str, tuple[str, bool]],
+                              group_cols: list[str] | None = None) -> DataFrame:
     """Percentile ranks with ties sharing the mean of the 1-based positions they occupy.
 
     ``columns`` maps an output name to (input column, ascending). A rank lies
     in (0, 1]; descending ranks are ``(n + 1 - ascending position) / n``.
     All requested columns are ranked in one pass over a long (key, metric,
     value) form. Values must be non-null and compare exactly, so they are
-    ranked as doubles.
+    ranked as doubles. With ``group_cols``, ranks compare rows of one group.
     """
-    names = list(columns)
-    long = df.select(key, F.inline(F.array(*[
+    names, groups = list(columns), list(group_cols or [])
+    long = df.select(key, *groups, F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric"), F.col(src).cast("double").alias("value"))
         for name, (src, _) in columns.items()
     ])))
-    ranks = value_positions(long, "value", ["metric"])
+    ranks = value_positions(long, "value", [*groups, "metric"])
     asc_pos = F.col("start") + (F.col("c") + 1) / 2.0
     ascending = F.create_map(*[x for name, (_, asc) in columns.items() for x in (F.lit(name), F.lit(asc))])
     pct = F.when(ascending[F.col("metric")], asc_pos / F.col("n")).otherwise((F.col("n") + 1 - asc_pos) / F.col("n"))
-    ranked = ranks.select("metric", "value", pct.alias("pct"))
-    joined = long.join(ranked, on=["metric", "value"])
-    return joined.groupBy(key).pivot("metric", names).agg(F.first("pct"))
+    ranked = ranks.select(*groups, "metric", "value", pct.alias("pct"))
+    joined = long.join(ranked, on=[*groups, "metric", "value"])
+    return joined.groupBy(*groups, key).pivot("metric", names).agg(F.first("pct"))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, qs: list[float], group_cols: list[str] | None = None,
