@@ -20,8 +20,8 @@ def strip_ws(c: Column) -> Column:
 
 def parse_timestamp(c: Column) -> Column:
     """Wall-clock time from either format, whatever the session's time zone; impossible dates and junk give null."""
-    text = F.regexp_replace(c, MONTH_FIRST, "$3-$1-$2 $4:$5:00")
-    return F.when(c.rlike(YEAR_FIRST) | c.rlike(MONTH_FIRST), text.try_cast("timestamp_ntz"))
+    text = F.when(c.rlike(YEAR_FIRST), c).when(c.rlike(MONTH_FIRST), F.regexp_replace(c, MONTH_FIRST, "$3-$1-$2 $4:$5:00"))
+    return text.try_cast("timestamp_ntz")
 
 
 def parse_customer_id(c: Column) -> Column:
