@@ -29,8 +29,13 @@ PATTERNS = {
     "date": r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4})(?!\w|[/.-]\d)",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: A run of digit groups that may hold cards beside other numbers; it ends before a value of another kind.
+PATTERNS["card"] = rf"(?<![\w.-])\d(?:(?! (?:{PATTERNS['address']}|{PATTERNS['date']}|{PATTERNS['social']}))[ -]?\d){{12,400}}(?![\w-])"
+#: A card number as it is printed, within such a run.
+_PRINTED_CARD = r"^[ -]?(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})$"
+#: Every text with a value of any pattern has this.
+_MAY_HOLD = r"@|\+\d|\d[\d./() -]{6}"
 _ANY = "|".join(PATTERNS.values())
 _DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d{2}\.": "dd.MM.yyyy"}
 #: Days of 400 calendar years, as a product of two bases.
@@ -98,6 +103,24 @@ def _card(number: Column, key: str) -> Column:
     return F.when(_luhn_sum(digits(number), 1) % 10 == 0, other).otherwise(number)
 
 
+def _cards(run: Column, key: str) -> Column:
+    """The run as one card number, or else with each card number that its digit groups hold replaced."""
+    digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
+    valid = lambda text: F.length(digits(text)).between(13, 19) & (_luhn_sum(digits(text), 1) % 10 == 0)
+
+    def within(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            tries = F.transform(F.sequence(F.lit(5), F.lit(1)), lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i, n), "").alias("text")))
+            fits = F.filter(tries, lambda t: (i + t["n"] <= F.size(groups) + 1) & t["text"].rlike(_PRINTED_CARD) & valid(t["text"]))
+            return _named(F.get(fits, F.lit(0)), lambda card: F.when(i < state["next"], state).otherwise(F.struct(
+                F.concat(state["out"], F.when(card.isNull(), F.get(groups, i - 1)).otherwise(_card(card["text"], key))).alias("out"),
+                (i + F.coalesce(card["n"], F.lit(1))).alias("next"))))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")), step, lambda state: state["out"])
+
+    return F.when(valid(run), _card(run, key)).otherwise(_named(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0)), within))
+
+
 def _address(address: Column, key: str) -> Column:
     octets = F.split(address, r"\.").cast("array<int>")
     other = F.array_join(permute(octets, F.array_repeat(F.lit(256), 4), key, "address").cast("array<string>"), ".")
@@ -127,7 +150,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a("date"), _date(value, key))
         .when(is_a("phone"), F.concat(parts(phone, 1), _permute_text(parts(phone, 2), key, "phone")))
         .when(is_a("social"), _permute_text(value, key, "social"))
-        .otherwise(_card(value, key))
+        .otherwise(_cards(value, key))
     )
 
 
@@ -137,7 +160,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null. An input column named ``n_replaced`` is replaced.
     """
     pattern = F.lit(_ANY)
-    may_hold = F.col("text").rlike(r"@|\d[\d.() -]{6}")
+    may_hold = F.col("text").rlike(_MAY_HOLD)
     found = F.when(may_hold, F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
     others = F.transform("_found", lambda value: pseudonym(value, key))
     text = F.array_join(F.zip_with(F.split("text", _ANY, -1), "_others", lambda kept, other: F.concat(kept, F.coalesce(other, F.lit("")))), "")
