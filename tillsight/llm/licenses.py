@@ -99,7 +99,8 @@ RULES = [
     ("CC-BY", ["cc_by_reference"]),
 ]
 
-_SPEAKS_OF_RIGHTS = r"licen[cs]e|permission|redistribut|warrant|liable|public domain|rights reserved|copyright notice|endorse|acknowledg"
+_NAMES = r"mit|expat|x11|apache|gnu|[al]?gpl|lesser|library general|affero|general public|(?:2|two|3|three)-clause|simplified|new bsd|modified bsd|bsd|mozilla|eclipse|isc|cc0|cc[ -]by|creative commons"
+_SPEAKS_OF_RIGHTS = (_UNDER + rf"(?:{_NAMES})\b").replace(" ", r"\s+") + r"|licen[cs]e|permission|redistribut|warrant|liable|public domain|rights reserved|copyright notice|endorse|acknowledg"
 _COMMENT_MARKS = r"(?m)^[ \t]*(?:#+|//+|/\*+|\*+/?|--+|;+|%+|<!--|>+)[ \t]*"
 _SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)[ \t]*\n|\n[ \t]*\n"
 
@@ -107,16 +108,21 @@ _SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)[ \t]*\n|\n[ \t]*\n"
 def _identify(sentence: Column) -> Column:
     """Identifier and version of a sentence, e.g. ``gpl_reference@3``; ``unknown`` if no known sentence is in it.
 
-    A known sentence starts where the sentence or one of its lines does, since a line above may lack its full stop.
+    A reference to a licence may stand anywhere in the sentence, and only its own words tell the version. Any other known
+    sentence starts where the sentence or one of its lines does, since a line above may lack its full stop.
     """
-    found = F.lit("unknown")
+    version = lambda text: F.regexp_extract(text, r"(?:version|v\.?|license|gpl|cc0|by[a-z-]*|apache|attribution[a-z-]*|zero),?\s*(\d+(?:\.\d+)*)", 1)
+    tag = F.regexp_extract(sentence, r"spdx-license-identifier:\s*([\w.+-]+)", 1)
+    found = F.concat(F.lit("unknown@"), version(sentence))
     for name, pattern in reversed(SENTENCES.items()):
-        spaced = pattern.replace(" ", r"\s+")
+        spaced = pattern.replace(" ?", r"\s*").replace(" ", r"\s+")
+        if name.endswith("_reference"):
+            reference = rf"\b(?:{spaced})(?![\w-])"
+            found = F.when(sentence.rlike(reference), F.concat(F.lit(f"{name}@"), version(F.regexp_extract(sentence, reference, 0)))).otherwise(found)
+            continue
         lead = r"(?s)(?:^|\n|\|)\s*(?:(?:this|the|all)\s+(?:[\w-]+\s+){1,3}(?:is|are|may\s+be)\s+)?"
-        found = F.when(sentence.rlike(f"{lead}(?:{spaced})[\\s.:;,!|#%*/\"']*(?:$|\\n)"), name).otherwise(found)
-    version = F.regexp_extract(sentence, r"(?:version|v\.?|license|gpl|cc0|by[a-z-]*|apache),?\s*(\d+(?:\.\d+)*)", 1)
-    tag = F.regexp_extract(sentence, r"spdx-license-identifier:\s*([\w.+-]+)", 1)
-    return F.concat(found, F.lit("@"), F.when(found == "spdx_tag", tag).otherwise(version))
+        found = F.when(sentence.rlike(f"{lead}(?:{spaced})[\\s.:;,!|#%*/\"']*(?:$|\\n)"), F.concat(F.lit(f"{name}@"), tag if name == "spdx_tag" else version(sentence))).otherwise(found)
+    return found
 
 
 def _apply_rules(sequence: Column) -> Column:
