@@ -4,11 +4,13 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words are joined by hash between benchmark
 and documents. A joined run counts only if its slots are consistent, that is,
 if each value of the question always stands for one value in the document.
+Windows copied word for word count in any run. A question shorter than a window
+is one window of its own length and counts only word for word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +59,14 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
 _UNIT_HASHES = hash_words(UNITS.split()).hashes
 
 
-def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, length: int = WINDOW) -> DataFrame:
-    """``key, at, window, slots`` of every template window, or of those that pass the sieve.
+def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, lengths: Sequence[int] = range(1, WINDOW + 1)) -> DataFrame:
+    """``key, at, length, window, slots`` of every template window, or of those of the given lengths that pass the sieve.
 
-    ``slots`` holds the hashed values behind the window's placeholders. A text
-    shorter than a window has none.
+    ``slots`` holds the hashed values behind the window's placeholders. Without
+    a sieve, a text shorter than a window has one window of its whole length.
     """
     ship_package(texts.sparkSession)
-    schema = T.StructType([texts.schema[key], *T.StructType.fromDDL("at int, window long, slots array<long>").fields])
+    schema = T.StructType([texts.schema[key], *T.StructType.fromDDL("at int, length int, window long, slots array<long>").fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,16 +75,20 @@ def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, len
                 part = batch.slice(begin, 256)
                 words = hash_words(part.column(1).to_pylist(), PUNCTUATION, western=True)
                 hashes, is_slot = template(words)
-                found, text = windows(hashes, length), words.text_of_word()
-                keep = text[: len(found)] == text[length - 1 :] if len(found) else np.zeros(0, bool)
-                if sieve is not None:
-                    keep &= sieve.passes(found)
-                at = np.flatnonzero(keep)
-                values = words.hashes.view(np.int64)
-                slots = [values[i : i + length][is_slot[i : i + length]] for i in at]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(text[at])), pa.array(at - words.bounds[text[at]], pa.int32()),
-                     pa.array(found[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64()))], schema=arrow)
+                text, sizes, values = words.text_of_word(), np.diff(words.bounds), words.hashes.view(np.int64)
+                for length in lengths:
+                    # Few words tell little, so short texts are compared word for word.
+                    found = windows(hashes if length == WINDOW else words.hashes, length)
+                    keep = text[: len(found)] == text[length - 1 :] if len(found) else np.zeros(0, bool)
+                    if sieve is not None:
+                        keep &= sieve.passes(found)
+                    elif length < WINDOW:
+                        keep &= sizes[text[: len(found)]] == length
+                    at = np.flatnonzero(keep)
+                    slots = [values[i : i + length][is_slot[i : i + length] & (length == WINDOW)] for i in at]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(text[at])), pa.array(at - words.bounds[text[at]], pa.int32()), pa.array(np.full(len(at), length), pa.int32()),
+                         pa.array(found[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64()))], schema=arrow)
 
     return texts.select(key, "text").mapInArrow(run, schema)
 
@@ -90,23 +96,25 @@ def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, len
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, n_windows, share`` for each document that holds a benchmark item.
 
-    ``share`` is the part of the item's windows found in consistent runs.
-    Null or short texts hold nothing. Rows with equal ids are judged as one text.
+    ``share`` is the part of the item's windows found in consistent runs or word for word.
+    Null texts hold nothing. Rows with equal ids are judged as one text.
     """
     items = write_table(template_windows(benchmark, "item_id"), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("item_windows"))
     sieve = Sieve.of(items.select("window"))
-    found = template_windows(docs, "doc_id", sieve).withColumnRenamed("at", "doc_at").withColumnRenamed("slots", "doc_slots")
+    lengths = [row.length for row in items.select("length").distinct().collect()]
+    found = template_windows(docs, "doc_id", sieve, lengths).withColumnRenamed("at", "doc_at").withColumnRenamed("slots", "doc_slots")
     # A run keeps its distance between document and item; one edit within a passage starts another run.
     runs = (
-        found.join(items, "window")
+        found.join(items, ["window", "length"])
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("offset"))
         .agg(F.collect_set("at").alias("places"),
+             F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), F.col("at"))).alias("copied"),
              F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("given"))))).alias("pairs"))
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["asked"])))
     return (
-        runs.filter(consistent).groupBy("doc_id", "item_id")
+        runs.withColumn("places", F.when(consistent, F.col("places")).otherwise(F.col("copied"))).filter(F.size("places") > 0).groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"))
         .join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("item_windows"))
         .filter(F.col("share") >= min_share).select("doc_id", "item_id", "n_windows", "share")
