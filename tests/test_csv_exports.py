@@ -3,11 +3,17 @@
 The file contents are made up for the test.
 """
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import clean_resolved
 from tillsight.operators.features import MONEY, customer_features
+from tillsight.plans.anomalies import score_file_report
+from tillsight.plans.lines import ingest_export_files
+from tillsight.sources.aliases import MissingColumns
 from tillsight.sources.csv_exports import read_scores_csv, read_transactions_csv
 
 CSV = (
@@ -57,3 +63,53 @@ def test_scores_csv(spark, tmp_path):
     q.write_text("customerid,if_score\n1,0.5\n")
     with pytest.raises(KeyError, match="ae_mse"):
         read_scores_csv(spark, str(q))
+
+
+HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+RECORDS = [
+    '1001,A,"Mug, ""large""\nblue\r\n",0.5,2020-12-01 08:26:00,5.00,13085.0,France\n',
+    'C1002,A,Mug,1,2020-12-01 08:26:00,5.00,13085.0,France\n',
+    '1003," B ",NULL,2.25,2020-12-02 09:00:00,4.00,13085.0,n/a\n',
+    '1003," B ",NULL,2.25,2020-12-02 09:00:00,4.00,13085.0,n/a\n',
+    '1004,C,nanx,1,12/3/2020 9:00,1.00,7.0,France\n',
+]
+
+
+@pytest.mark.parametrize("files", [[5], [1, 4], [0, 2, 0, 1, 2]])
+def test_line_numbers_follow_the_files_however_records_are_split(spark, tmp_path, files):
+    rest = list(RECORDS)
+    for i, n in enumerate(files):
+        (tmp_path / f"part-{i}.csv").write_bytes((HEADER + "".join(rest[:n])).encode())
+        rest = rest[n:]
+    got = [tuple(r) for r in ingest_export_files(spark, str(tmp_path)).orderBy("line_no")
+           .select("line_no", "stock_code", "description", "quantity", "country", "line_total").collect()]
+    assert got == [(1, "A", 'Mug, "large"\nblue\r\n', 0.5, "France", 2.5), (3, " B ", None, 2.25, None, 9.0), (4, " B ", None, 2.25, None, 9.0),
+                   (5, "C", "nanx", 1.0, "France", 1.0)]
+
+
+def test_files_of_an_export_need_one_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + RECORDS[1])
+    (tmp_path / "b.csv").write_text(HEADER.replace("Price,Customer ID", "Customer ID,Price") + RECORDS[1])
+    with pytest.raises(Exception, match="header"):
+        ingest_export_files(spark, str(tmp_path)).count()
+
+
+def test_missing_columns_are_named_with_what_would_supply_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Invoice,Quantity\n1,2\n")
+    with pytest.raises(MissingColumns, match="price") as error:
+        ingest_export_files(spark, str(tmp_path))
+    assert set(error.value.accepted) == {"date", "customer", "stock", "price"} and "unitprice" in error.value.accepted["price"]
+
+
+def test_score_file_report_equals_the_reports_on_the_table(spark, tmp_path):
+    scores = [(i, (i * 37 % 101) / 101, None if i % 10 == 0 else i / 7.0) for i in range(200)] + [(1, 37 / 101, 1 / 7.0)]
+    text = "".join(f"{mse if mse is not None else ''},{score!r},{i}\n" for i, score, mse in scores)
+    (tmp_path / "scores.csv").write_text("ae_mse,if_score,customerid\n" + text)
+    row = score_file_report(spark, str(tmp_path / "scores.csv")).first()
+    kept = [(score, math.log10(mse)) for _, score, mse in scores[:-1] if mse is not None]
+    a, b = (np.quantile([pair[i] for pair in kept], 0.97) for i in (0, 1))
+    assert (row.n, row.n_agree) == (180, sum(x >= a and y >= b for x, y in kept))
+    assert np.allclose([row.if_threshold, row.ae_log_threshold], [a, b])
+    assert np.allclose([row.p95, row.p99], np.quantile([y for _, y in kept], [0.95, 0.99]))
+    (tmp_path / "none.csv").write_text("customerid,if_score,ae_mse\n5,0.5,\n")
+    assert tuple(score_file_report(spark, str(tmp_path / "none.csv")).first()) == (0, None, None, 0, None, None, None)

@@ -150,13 +150,13 @@ def clean_legacy_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_resolved(resolved: DataFrame) -> DataFrame:
-    """Clean lines of an export already in the raw layout (see ``resolve_legacy``)."""
+    """Clean lines of an export already in the raw layout (see ``resolve_legacy``); quantities keep their type."""
     has_total = "supplied_total" in resolved.columns
     typed = resolved.select(
         "line_no",
         strip_ws(F.col("invoice")).alias("invoice_no"),
         "stock_code", "description",
-        F.col("quantity").cast("bigint").alias("quantity"),
+        "quantity",
         parse_timestamp(F.col("invoice_date")).alias("invoice_ts"),
         "price",
         parse_customer_id(F.col("customer_id")).alias("customer_id"),

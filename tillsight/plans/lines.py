@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillsight.operators.cleaning import clean_legacy_lines, clean_lines, cleaning_audit, typed_lines
+from tillsight.operators.cleaning import clean_legacy_lines, clean_lines, clean_resolved, cleaning_audit, typed_lines
+from tillsight.operators.features import MONEY, customer_features
 from tillsight.session import write_table
+from tillsight.sources.csv_exports import read_transactions_csv
 from tillsight.sources.tables import read_invoice_lines, read_legacy_lines
 
+# Quantities with fractions, exact so that equal spends stay equal.
+FRACTION = "decimal(18,6)"
+
 # Cleaning rules of the current export, stated in SQL.
 TYPED_LINES_SQL = r"""
 SELECT line_no,
@@ -120,3 +125,14 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve the older export's columns by alias, clean it and write the clean legacy lines."""
     return write_table(load_clean_legacy_lines(spark, tables_dir), "clean_legacy_lines")
+
+
+def ingest_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Clean lines of a CSV export (a file or a folder of files), written, and the customer features that follow from them.
+
+    ``line_no`` is a record's position in the export. Repeated records are kept.
+    """
+    clean = write_table(clean_resolved(read_transactions_csv(spark, path)), "clean_export_lines")
+    spend = F.col("quantity").cast(FRACTION) * F.col("price").cast(MONEY)
+    write_table(customer_features(clean, spend=spend.cast(MONEY)), "export_customer_features")
+    return clean

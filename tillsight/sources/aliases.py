@@ -1,9 +1,4 @@
-"""Resolve export column names by alias.
-
-Exports from different shop systems name the same field differently. A column
-is found by its name lower-cased and stripped; the first alias in each list
-that is present wins.
-"""
+"""Find the columns of an export whatever its shop system calls them."""
 
 from __future__ import annotations
 
@@ -23,24 +18,33 @@ LINE_ALIASES = {
 OPTIONAL_FIELDS = ("description",)
 
 
+class MissingColumns(KeyError):
+    """An export lacks fields; ``accepted`` holds the header names that would supply each of them."""
+
+    def __init__(self, accepted: dict[str, list[str]]):
+        self.accepted = accepted
+        super().__init__("; ".join(f"no column for {field}: name it {' or '.join(map(repr, names))}" for field, names in accepted.items()))
+
+
 def resolve_columns(columns: list[str], aliases: dict[str, list[str]] = LINE_ALIASES,
-                    optional: tuple[str, ...] = OPTIONAL_FIELDS) -> dict[str, str | None]:
-    """Map each standard field to the column that holds it.
+                    optional: tuple[str, ...] = OPTIONAL_FIELDS, exact: bool = False) -> dict[str, str | None]:
+    """The column that holds each field, None for optional fields that are absent.
 
-    Raises ``KeyError`` once, listing every missing required field.
+    A field takes the column with the earliest of its aliases. Letter case and
+    outer blanks of header names don't matter unless ``exact``. Of columns with
+    the same name the first counts.
     """
-    by_key = {}
-    for c in columns:
-        by_key.setdefault(c.lower().strip(), c)
-    mapping: dict[str, str | None] = {}
-    for field, names in aliases.items():
-        mapping[field] = next((by_key[n] for n in names if n in by_key), None)
-    missing = [f for f, c in mapping.items() if c is None and f not in optional]
-    if missing:
-        raise KeyError(f"missing required columns {missing}; found {list(columns)}")
-    return mapping
+    offers: dict[str, list[tuple[int, int]]] = {field: [] for field in aliases}
+    for place, column in enumerate(columns):
+        name = column if exact else column.strip().lower()
+        for field, names in aliases.items():
+            if name in names:
+                offers[field].append((names.index(name), place))
+    chosen = {field: columns[min(found)[1]] if found else None for field, found in offers.items()}
+    if lacking := {field: aliases[field] for field in aliases if chosen[field] is None and field not in optional}:
+        raise MissingColumns(lacking)
+    return chosen
 
 
 def column_by_alias(df: DataFrame, names: list[str]) -> str | None:
-    by_key = {c.lower().strip(): c for c in reversed(df.columns)}
-    return next((by_key[n] for n in names if n in by_key), None)
+    return resolve_columns(df.columns, {"wanted": names}, optional=("wanted",))["wanted"]
