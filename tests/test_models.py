@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tillsight.operators import autoencoder as ae
+from tillsight.operators import federated
 from tillsight.operators import isolation_forest as iforest
 from tillsight.operators import sequence_model as sm
 from tillsight.operators.kmeans import assign, fit_many
@@ -96,22 +97,76 @@ def test_sampling_is_exact_and_partition_independent(spark):
     assert set(split[split.split == "train"].v) == set(split2[split2.split == "train"].v)
 
 
-def test_autoencoder_federated_path(spark, planted):
-    weights, hist = ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, max_shard_rows=100)
-    assert len(hist.rows) == 6 and hist.rows[-1]["loss"] < hist.rows[0]["loss"]
-    assert "val_loss" in hist.rows[0]
-    emb = ae.embed(planted, weights, 3).toPandas()
-    assert len(emb) == 300 and all(len(e) == 8 for e in emb.embedding)
-
-
-def test_federated_tree_reduction_matches_driver_sum(spark, planted):
-    from tillsight.operators import federated
-    old = federated.DRIVER_SUM_SHARDS
-    w1, h1 = ae.fit_autoencoder(planted, 3, epochs=3, patience=3, seed=2, max_shard_rows=20)
-    federated.DRIVER_SUM_SHARDS = 2
-    try:
-        w2, h2 = ae.fit_autoencoder(planted, 3, epochs=3, patience=3, seed=2, max_shard_rows=20)
-    finally:
-        federated.DRIVER_SUM_SHARDS = old
-    assert all(np.allclose(w1[k], w2[k]) for k in w1)
-    assert [r["loss"] for r in h1.rows] == pytest.approx([r["loss"] for r in h2.rows])
+def test_training_does_not_depend_on_partitions_or_cores(spark, planted, monkeypatch):
+    monkeypatch.setattr(federated, "SHARD_ROWS", 20)
+    first, told = ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, passes=2)
+    again, retold = ae.fit_autoencoder(planted.repartition(7), 3, epochs=6, patience=6, seed=2, passes=2)
+    assert federated.in_shards(planted, ["id"], 2).rdd.getNumPartitions() == 4
+    assert all(np.allclose(first[k], again[k], rtol=1e-9, atol=1e-12) for k in first)
+    assert [r["val_loss"] for r in told.rows] == pytest.approx([r["val_loss"] for r in retold.rows])
+    train = np.stack([r.vec for r in planted.filter("id < 240").collect()])
+    assert np.allclose(first["bn_mean"], train.mean(0)) and np.allclose(first["bn_var"], train.var(0))
+
+
+def test_stopped_training_goes_on_where_it_was(spark, planted, monkeypatch, tmp_path):
+    monkeypatch.setattr(federated, "SAVE_EVERY", 0.0)
+    whole, told = ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, passes=1)
+    passes, run = [], federated._epoch
+
+    def stopped(*args):
+        passes.append(args[-1])
+        if len(passes) == 4:
+            raise RuntimeError("lost session")
+        return run(*args)
+
+    monkeypatch.setattr(federated, "_epoch", stopped)
+    with pytest.raises(RuntimeError, match="lost"):
+        ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, passes=1, store=str(tmp_path / "state"))
+    for expected in ([0, 1, 2, 3, 3, 4, 5, 6], [0, 1, 2, 3, 3, 4, 5, 6]):
+        resumed, retold = ae.fit_autoencoder(planted, 3, epochs=6, patience=6, seed=2, passes=1, store=str(tmp_path / "state"))
+        assert passes == expected
+        assert all(np.array_equal(whole[k], resumed[k]) for k in whole) and told.rows == retold.rows
+
+
+def test_training_stops_early_and_returns_the_best_state(spark):
+    rows = spark.createDataFrame([(i, "validation" if i % 2 else "train") for i in range(20)], "id long, split string")
+
+    def learn(batch, state, random):
+        state["w"] += 1.0
+        return len(batch), 0.0, 0.0
+
+    def score(batch, state):
+        return len(batch), float(len(batch) * (state["w"][0] - 3) ** 2), 0.0
+
+    best, history = federated.train(rows, ["id"], {"w": np.zeros(1)}, learn, score, 50, 2, 1)
+    assert best["w"][0] == 3 and [r["val_loss"] for r in history.rows] == [4, 1, 0, 1, 4]
+
+
+def test_reconstruction_error_equals_a_direct_computation(spark, planted):
+    weights = ae.init_params(3, 8, 5)
+    weights["bn_mean"], weights["bn_var"] = np.array([1.0, 2.0, 3.0]), np.array([4.0, 1.0, 9.0])
+    x = np.array([[1.0, 0.0, 2.0], [5.0, -3.0, 0.5]])
+    layer = (x - weights["bn_mean"]) / np.sqrt(weights["bn_var"] + 1e-3)
+    for i in range(1, 7):
+        layer = layer @ weights[f"w{i}"] + weights[f"b{i}"]
+        layer = layer if i in (3, 6) else layer.clip(0)
+    points = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, vec array<double>")
+    got = {r.id: r.ae_mse for r in ae.reconstruction_error(points, weights, 3).collect()}
+    assert np.allclose([got[0], got[1]], ((layer - x) ** 2).mean(1))
+
+
+def test_planted_purchase_pattern_is_recommended(spark):
+    """Made-up customers who buy 2, 3, 4, ... 9 in turn and then start anew."""
+    rows = [(c, t, [0] * (t % 4) + [2 + (c + i) % 8 for i in range(t % 4, 6)], 2 + (c + 6) % 8, "validation" if c % 5 == 0 else "train")
+            for c in range(60) for t in range(10)]
+    windows = spark.createDataFrame(rows, "customer_id long, pos int, context array<int>, target int, split string")
+    weights, history = sm.fit_sequence_model(windows, 10, epochs=15, patience=15, seed=4, batch_size=4)
+    assert history.rows[-1]["val_loss"] < history.rows[0]["val_loss"]
+    last = spark.createDataFrame([(i, [2 + (i + j) % 8 for j in range(6)]) for i in range(8)], "customer_id long, window array<int>")
+    got = sm.likeliest_next(last, weights, 4, left_out=(0, 1, 9)).toPandas().sort_values(["customer_id", "rank"])
+    assert len(got) == 32 and not got.id.isin([0, 1, 9]).any()
+    assert all(part.probability.is_monotonic_decreasing for _, part in got.groupby("customer_id"))
+    first = got[got["rank"] == 1].set_index("customer_id").id
+    assert [first[i] for i in range(8) if (i + 6) % 8 != 7] == [2 + (i + 6) % 8 for i in range(8) if (i + 6) % 8 != 7]
+    states = sm.embed_windows(last, weights, 6).toPandas().set_index("customer_id").embedding
+    assert np.allclose(states[3], sm.encode(weights, np.array([[2 + (3 + j) % 8 for j in range(6)]]))[0][0])

@@ -20,10 +20,12 @@ from tillsight.operators.ranking import positions
 PAD_ID = 0
 UNKNOWN_ID = 1
 FIRST_ID = 2
+#: Token of a line without a stock code.
+NO_CODE = "nan"
 
 
 def customer_sequences(clean: DataFrame, order_cols: tuple[str, ...] = ("invoice_ts", "line_no"),
-                       null_token: str = "nan") -> DataFrame:
+                       null_token: str = NO_CODE) -> DataFrame:
     """One token per clean line, numbered 1..n per customer in purchase order."""
     tokens = clean.select("customer_id", *order_cols,
                           F.coalesce(strip_ws(F.col("stock_code")), F.lit(null_token)).alias("token"))

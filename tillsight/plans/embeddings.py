@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillsight.operators import anomaly_reports as ar
 from tillsight.operators import autoencoder as ae
 from tillsight.operators import sequence_model as sm
+from tillsight.operators.segmentation import state_folder
 from tillsight.operators.sequences import (
-    build_vocabulary, encode_tokens, hash_split, last_windows, next_token_windows, sample_rows,
+    NO_CODE, PAD_ID, UNKNOWN_ID, build_vocabulary, encode_tokens, hash_split, last_windows, next_token_windows, sample_rows,
 )
 from tillsight.plans.anomaly_scoring import FEATURE_DIM, trained_autoencoder
 from tillsight.plans.segmentation import feature_points, input_version, seed_stability_for, segment_points, summarize_spread
@@ -23,7 +24,7 @@ VARIANT_ORDER = ["features", "ae", "seq"]
 
 def sequence_inputs(spark: SparkSession, tables_dir: str, seq_len: int = 50, min_count: int = 5,
                     max_vocab: int = 2000, cap: int | None = None, seed: int = 1337):
-    """(training windows with split, last windows, model vocabulary size).
+    """(training windows with split, last windows, vocabulary).
 
     Every window trains unless ``cap`` asks for a seeded sample of that size.
     """
@@ -36,8 +37,7 @@ def sequence_inputs(spark: SparkSession, tables_dir: str, seq_len: int = 50, min
     sampled = windows if cap is None else sample_rows(windows, ["customer_id", "pos"], cap, seed)
     split = hash_split(sampled, ["customer_id", "pos"], 0.8, seed)
     last = last_windows(encoded, seq_len)
-    vocab_size = vocab.count() + 2
-    return split, last, vocab_size
+    return split, last, vocab
 
 
 _TRAINED: dict[tuple, tuple] = {}
@@ -45,22 +45,36 @@ _TRAINED: dict[tuple, tuple] = {}
 
 def trained_sequence_model(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3,
                            cap: int | None = None, seed: int = 1337):
-    """Fit the next-purchase model once per session, settings and input files; later jobs reuse it."""
+    """Last windows, weights, history and vocabulary of the next-purchase model, fitted once per settings and input files.
+
+    Later jobs reuse it; another session goes on where this one stopped.
+    """
     key = (id(spark), input_version(spark, tables_dir), epochs, patience, cap, seed)
     if key not in _TRAINED:
-        split, last, vocab_size = sequence_inputs(spark, tables_dir, cap=cap, seed=seed)
+        split, last, vocab = sequence_inputs(spark, tables_dir, cap=cap, seed=seed)
         split = write_table(split, "training_windows")
         last = write_table(last, "last_windows")
-        weights, hist = sm.fit_sequence_model(split, vocab_size, epochs=epochs, patience=patience, seed=seed)
-        _TRAINED[key] = (last, weights, hist)
+        store = state_folder(spark, "sequence-model", tables_dir, *key[1:])
+        weights, hist = sm.fit_sequence_model(split, vocab.count() + 2, epochs=epochs, patience=patience, seed=seed, store=store)
+        _TRAINED[key] = (last, weights, hist, vocab)
     return _TRAINED[key]
 
 
 def sequence_embeddings(spark: SparkSession, tables_dir: str, epochs: int = 10, patience: int = 3) -> DataFrame:
-    last, weights, _ = trained_sequence_model(spark, tables_dir, epochs, patience)
+    last, weights, _, _ = trained_sequence_model(spark, tables_dir, epochs, patience)
     return sm.embed_windows(last, weights)
 
 
+def next_sku_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The stock codes each customer is likeliest to buy next, with their probabilities."""
+    last, weights, _, vocab = trained_sequence_model(spark, tables_dir)
+    # Lines without a stock code are learnt from, but can't be recommended.
+    nothing = [row[0] for row in vocab.filter(F.col("token") == NO_CODE).select("token_id").collect()]
+    likely = sm.likeliest_next(last, weights, n, (PAD_ID, UNKNOWN_ID, *nothing))
+    return likely.join(vocab.select(F.col("token_id").alias("id"), F.col("token").alias("stock_code")), "id").select(
+        "customer_id", "rank", "stock_code", "probability")
+
+
 _EMBEDDED: dict[tuple, DataFrame] = {}
 
 
@@ -81,13 +95,13 @@ def embedded_points(spark: SparkSession, tables_dir: str, variant: str) -> DataF
 def sequence_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sweep k-means over the 64-value sequence embeddings; write labels, metrics and profile."""
     points = embedded_points(spark, tables_dir, "seq")
-    return segment_points(spark, points, "seq", tables_dir, identity=points.inputFiles()[0])["labels"]
+    return segment_points(spark, points, "seq", tables_dir)["labels"]
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-epoch loss of both networks (accuracy for the next-purchase model)."""
     _, _, ae_hist = trained_autoencoder(spark, tables_dir)
-    _, _, seq_hist = trained_sequence_model(spark, tables_dir)
+    _, _, seq_hist, _ = trained_sequence_model(spark, tables_dir)
     rows = [("autoencoder", r["epoch"], r["loss"], r.get("val_loss"), None, None) for r in ae_hist.rows]
     rows += [("sequence", r["epoch"], r["loss"], r.get("val_loss"), r.get("accuracy"), r.get("val_accuracy"))
              for r in seq_hist.rows]
@@ -118,8 +132,7 @@ def best_variant_labels(spark: SparkSession, tables_dir: str, variants: list[str
 
     The silhouettes come from different vector spaces and are compared as they are.
     """
-    results = {name: segment_points(spark, pts, name, tables_dir,
-                                    identity=None if name == "features" else pts.inputFiles()[0])
+    results = {name: segment_points(spark, pts, name, tables_dir)
                for name, pts in variant_points(spark, tables_dir, variants).items()}
     if not results:
         raise RuntimeError("no segmentation variant is available")

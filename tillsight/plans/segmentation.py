@@ -30,18 +30,16 @@ def feature_points(spark: SparkSession, tables_dir: str, features: DataFrame | N
 
 def segment_points(spark: SparkSession, points: DataFrame, variant: str, tables_dir: str,
                    ks: list[int] = DEFAULT_KS, restarts: int = 10, seed: int = 1337,
-                   identity: str | None = None, features: DataFrame | None = None) -> dict:
+                   features: DataFrame | None = None) -> dict:
     """Sweep k over ``points``, keep the best k and write its metrics, labels and profile.
 
-    The sweep's restart state is keyed by the tables, the settings and
-    ``identity`` (which names the vectors when they are learned embeddings),
-    so a restarted sweep over the same vectors skips the k values it wrote.
+    The sweep's restart state is keyed by the tables' files, the variant and the
+    settings, so a restarted sweep skips the k values it wrote. That holds for
+    learned embeddings too: their models come from the same files.
     Silhouettes of different vector spaces are compared as they are when a
     variant is chosen later; they are not on a common scale.
     """
-    if identity is None:
-        identity = input_version(spark, tables_dir)
-    state = state_folder(spark, f"sweep-{variant}", tables_dir, ks, restarts, seed, identity)
+    state = state_folder(spark, f"sweep-{variant}", tables_dir, ks, restarts, seed, input_version(spark, tables_dir))
     metrics, labels = sweep(points, ks, restarts, seed, state)
     k = best_k(metrics)
     chosen = labels_for(labels, k).select(F.col("id").alias("customer_id"), F.col("label").cast("int"))
