@@ -67,6 +67,21 @@ def test_kmeans_finds_planted_clusters(planted):
     assert (d[np.arange(len(x)), labels] <= d.min(1) + 1e-9).all()
 
 
+def test_every_part_of_the_data_can_get_a_seed(spark):
+    """Three points far from 50,000 others are a cluster of their own."""
+    blob = spark.range(50_000).selectExpr("id", "array(rand(1), rand(2)) AS vec")
+    far = spark.range(3).selectExpr("id + 50000 AS id", "array(400D + id, -300D) AS vec")
+    for seed in (1, 2, 3):
+        model = fit_many(blob.union(far), [2], restarts=1, seed=seed)[2]
+        assert sorted(model.counts) == [3, 50_000]
+
+
+def test_fewer_different_points_than_clusters(spark):
+    points = spark.range(40).selectExpr("id", "array(CAST(id % 3 AS DOUBLE), 0.1D) AS vec")
+    models = fit_many(points, [2, 5], restarts=2, seed=1)
+    assert len(models[5].centers) == 3 and models[5].cost == pytest.approx(0, abs=1e-9)
+
+
 def test_isolation_forest_ranks_planted_outliers_first(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(v) for v in rng.normal(size=4)]) for i in range(600)]
