@@ -4,6 +4,8 @@ end-to-end report run."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators import anomaly_reports as ar
@@ -122,11 +124,16 @@ def seed_stability(spark: SparkSession, tables_dir: str, k: int = 6, n_seeds: in
     """Silhouette spread over k-means seeds per variant: quartiles, whiskers, outliers."""
     per_seed = None
     for name, points in variant_points(spark, tables_dir, variants).items():
-        s = seed_stability_for(points, name, k, list(range(1, n_seeds + 1)))
+        s = seed_stability_for(points, name, k, n_seeds)
         per_seed = s if per_seed is None else per_seed.unionByName(s)
     return summarize_spread(write_table(per_seed, "seed_silhouettes"))
 
 
+def best_variant(silhouettes: dict[str, float | None]) -> str:
+    """The variant with the highest silhouette; those without one come last, ties go to features, ae, seq in this order."""
+    return max(sorted(silhouettes, key=VARIANT_ORDER.index), key=lambda name: -math.inf if silhouettes[name] is None else silhouettes[name])
+
+
 def best_variant_labels(spark: SparkSession, tables_dir: str, variants: list[str] = VARIANT_ORDER) -> DataFrame:
     """Labels of the variant whose best-k silhouette is highest (ties: features, ae, seq).
 
@@ -136,13 +143,7 @@ def best_variant_labels(spark: SparkSession, tables_dir: str, variants: list[str
                for name, pts in variant_points(spark, tables_dir, variants).items()}
     if not results:
         raise RuntimeError("no segmentation variant is available")
-    board = []
-    for name in VARIANT_ORDER:
-        if name in results:
-            r = results[name]
-            sil = r["metrics"].filter(F.col("k") == r["k"]).select("silhouette").first()[0]
-            board.append((-(sil if sil is not None else float("-inf")), VARIANT_ORDER.index(name), name))
-    chosen = sorted(board)[0][2]
+    chosen = best_variant({name: r["metrics"].filter(F.col("k") == r["k"]).select("silhouette").first()[0] for name, r in results.items()})
     return results[chosen]["labels"].withColumn("variant", F.lit(chosen))
 
 

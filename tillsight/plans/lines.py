@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillsight.operators.cleaning import clean_legacy_lines, clean_lines, clean_resolved, cleaning_audit, typed_lines
 from tillsight.operators.features import MONEY, customer_features
-from tillsight.session import write_table
+from tillsight.operators.segmentation import files_fingerprint, state_folder
+from tillsight.session import new_table_path, path_exists, write_parquet, write_table
 from tillsight.sources.csv_exports import read_transactions_csv
-from tillsight.sources.tables import read_invoice_lines, read_legacy_lines
+from tillsight.sources.tables import read_invoice_lines, read_legacy_lines, table_path
 
 # Quantities with fractions, exact so that equal spends stay equal.
 FRACTION = "decimal(18,6)"
@@ -80,8 +81,18 @@ WHERE NOT coalesce(starts_with(invoice_no, 'C'), false)
 """
 
 
+def _kept_lines(spark: SparkSession, tables_dir: str) -> str:
+    """Folder that says where the clean lines of exactly these input files were written."""
+    return state_folder(spark, "clean-lines", tables_dir, files_fingerprint(spark, [table_path(tables_dir, "invoice_lines")]))
+
+
 def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines of the current export (not written)."""
+    """Clean lines of the current export: as ``ingest_invoice_lines`` wrote them, or cleaned anew if it hasn't run."""
+    kept = _kept_lines(spark, tables_dir)
+    if path_exists(spark, kept):
+        for row in spark.read.schema("path string").parquet(kept).collect():
+            if path_exists(spark, f"{row.path}/_SUCCESS"):
+                return spark.read.parquet(row.path)
     return clean_lines(read_invoice_lines(spark, tables_dir))
 
 
@@ -100,8 +111,10 @@ def summarize(clean: DataFrame) -> DataFrame:
 
 
 def ingest_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type and clean the current export, write the clean lines and print their headline counts."""
-    written = write_table(load_clean_lines(spark, tables_dir), "clean_lines")
+    """Type and clean the current export, write the clean lines that later jobs read, and print their headline counts."""
+    path = new_table_path(spark, "clean_lines")
+    written = write_parquet(clean_lines(read_invoice_lines(spark, tables_dir)), path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(_kept_lines(spark, tables_dir))
     row = summarize(written).first()
     print(f"clean lines: {row.n_lines}, customers: {row.n_customers}, "
           f"invoice time range: {row.first_ts} .. {row.last_ts}")

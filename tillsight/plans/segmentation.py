@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillsight.operators.kmeans import assign, fit_many
+from tillsight.operators.kmeans import assign, fit_many, fit_restarts
 from tillsight.operators.quality import silhouette
 from tillsight.operators.segmentation import DEFAULT_KS, best_k, files_fingerprint, labels_for, state_folder, sweep
 from tillsight.operators.segments import cluster_profiles
@@ -76,16 +76,15 @@ def kmeans_fixed_k(spark: SparkSession, tables_dir: str, k: int = 6, restarts: i
                                                   F.col("labels")[0].alias("label"))
 
 
-def seed_stability_for(points: DataFrame, variant: str, k: int, seeds: list[int]) -> DataFrame:
-    """Silhouette of single-restart fits, one per seed, all scored in one pass."""
-    centers = [fit_many(points, [k], 1, s)[k].centers for s in seeds]
+def seed_stability_for(points: DataFrame, variant: str, k: int, n_seeds: int) -> DataFrame:
+    """Silhouette of single fits from ``n_seeds`` different random starts, all fitted and scored together."""
+    centers = [model.centers for model in fit_restarts(points, [k], n_seeds)]
     labelled = assign(points, centers)
     checkpoint_dir(points.sparkSession)
     labelled = labelled.checkpoint(eager=True)
     d = centers[0].shape[1]
-    sil = silhouette(labelled, d, len(seeds))
-    seed_of = F.element_at(F.array(*[F.lit(s) for s in seeds]), F.col("run") + 1)
-    return sil.select(F.lit(variant).alias("variant"), seed_of.alias("seed"), "silhouette")
+    sil = silhouette(labelled, d, n_seeds)
+    return sil.select(F.lit(variant).alias("variant"), (F.col("run") + 1).alias("seed"), "silhouette")
 
 
 def summarize_spread(per_seed: DataFrame) -> DataFrame:
