@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 
 from tillsight.plans import (
-    anomalies, anomaly_scoring, customers, embeddings, history, lines, purchases, quality, repurchase, reports,
+    anomalies, anomaly_scoring, customers, embeddings, frozen_models, history, lines, purchases, quality, repurchase, reports,
     segment_reports, segmentation, sequences, vectors,
 )
 from tillsight.session import build_session
 
 PLAN_MODULES = [lines, customers, reports, vectors, segment_reports, quality, segmentation, sequences, anomalies,
-                anomaly_scoring, embeddings, history, purchases, repurchase]
+                anomaly_scoring, embeddings, history, purchases, repurchase, frozen_models]
 
 
 def find_job(name: str):
