@@ -11,11 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tillsight.outputDir"
 
+#: Paths filled since the innermost ``write_result`` began, each with its name in the catalog, if any.
+_steps: ContextVar[list[tuple[str, str | None]] | None] = ContextVar("steps", default=None)
+
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillsight") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
@@ -94,7 +99,43 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the output root as table ``name`` and return it read back."""
-    return write_parquet(df, new_table_path(df.sparkSession, name))
+    path = new_table_path(df.sparkSession, name)
+    if (steps := _steps.get()) is not None:
+        steps.append((path, None))
+    return write_parquet(df, path)
+
+
+def write_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``write_table``, in buckets by ``key``: joins on the key then move the other side only."""
+    spark, path = df.sparkSession, new_table_path(df.sparkSession, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    if (steps := _steps.get()) is not None:
+        steps.append((path, table))
+    df.write.bucketBy(shuffle_partitions(spark), key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def write_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build()`` returns as table ``name``, then delete the tables that ``write_table`` wrote on the way.
+
+    Jobs of many steps would otherwise fill the shared folder. Only paths made
+    by this very call are deleted, also if it fails.
+    """
+    steps: list[tuple[str, str | None]] = []
+    outer = _steps.set(steps)
+    try:
+        path = new_table_path(spark, name)
+        result = write_parquet(build(), path)
+    finally:
+        _steps.reset(outer)
+        for step, table in steps:
+            if table:
+                spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(step)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    if (around := _steps.get()) is not None:
+        around.append((path, None))
+    return result
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
