@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import write_table
+from tillsight.session import write_result, write_table
 
 
 def _smallest(links: DataFrame, by: str, of: str) -> DataFrame:
@@ -33,6 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     component ends as a star. The number of rounds grows with the logarithm of
     the longest chain. Links to oneself and links with a null are ignored.
     """
+    return write_result(links.sparkSession, lambda: _stars(links), "components")
+
+
+def _stars(links: DataFrame) -> DataFrame:
     links = write_table(
         links.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
     state = _state(links)

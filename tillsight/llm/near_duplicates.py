@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillsight.llm.common import read_documents, sum_vectors, vector_blocks
 from tillsight.llm.components import connected_components
 from tillsight.llm.hashing import Sieve, hash_words, mix, windows
-from tillsight.session import new_table_path, ship_package, write_table
+from tillsight.session import ship_package, write_buckets, write_result, write_table
 
 SHINGLE = 5
 #: Two sets link when they share this percentage of their union.
@@ -135,27 +135,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no shingles and link with nothing. Rows
     with equal texts are linked, whatever their ids.
     """
-    summaries = write_table(_scan(docs, "doc_id {id}, n_shingles long, node long, block int, counts binary", _summaries), "shingle-summaries")
-    counters = sum_vectors(summaries.filter("block IS NOT NULL").select("block", "counts"), _COUNTERS)
-    nodes = summaries.filter("block IS NULL").select("doc_id", "n_shingles", "node")
+    spark = docs.sparkSession
+    return write_result(spark, lambda: _components_of_documents(docs), "near-duplicates")
 
-    rare = write_table(_scan(docs, "shingle long, node long, size long, reach long", _rare_shingles(counters)), "rare-shingles")
-    shared = write_table(_meeting(rare), "shared-shingles")
-    sieve = Sieve.of(shared.select("node"))
-    sets = _by_node(_scan(docs, "node long, shingles array<long>", _whole_sets(sieve)))
 
-    links = write_table(_linked(_star_pairs(shared), sets), "near-links")
-    groups = write_table(connected_components(links), "near-groups")
-    links = links.unionByName(_links_between_groups(shared, sets, groups))
-    components = connected_components(links)
+def _components_of_documents(docs: DataFrame) -> DataFrame:
+    summaries = write_table(_scan(docs, "doc_id {id}, n_shingles long, node long, block int, counts binary", _summaries), "shingle-summaries")
+    nodes = summaries.filter("block IS NULL").select("doc_id", "n_shingles", "node")
+    components = write_result(docs.sparkSession, lambda: _components_of_sets(docs, summaries), "near-components")
 
     member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     member = write_table(member.select("doc_id", "n_shingles", "component"), "near-members")
-    smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("component", "of")
-    return member.join(smallest, F.col("component") == F.col("of"), "left").select(
+    # Hashing the key makes the join deal out both sides anew, so that a large group can be split.
+    smallest = member.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id")).select(F.xxhash64("component").alias("of"), "component_id")
+    return member.join(smallest, F.xxhash64("component") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _components_of_sets(docs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``node, component`` of the shingle sets that link with others."""
+    spark = docs.sparkSession
+    counters = sum_vectors(summaries.filter("block IS NOT NULL").select("block", "counts"), _COUNTERS)
+    shared = write_result(spark, lambda: _meeting(write_table(_scan(docs, "shingle long, node long, size long, reach long", _rare_shingles(counters)), "rare-shingles")), "shared-shingles")
+    sieve = Sieve.of(shared.select("node"))
+    sets = write_buckets(_scan(docs, "node long, shingles array<long>", _whole_sets(sieve)).dropDuplicates(["node"]), "shingle-sets", "node")
+
+    links = write_table(_linked(_star_pairs(shared), sets), "near-links")
+    groups = connected_components(links)
+    return connected_components(links.unionByName(_links_between_groups(shared, sets, groups)))
+
+
 def _meeting(rare: DataFrame) -> DataFrame:
     """Rows of ``rare`` whose shingle also belongs to another node that could link.
 
@@ -179,15 +188,6 @@ def _meeting(rare: DataFrame) -> DataFrame:
     return met.join(often, "node")
 
 
-def _by_node(sets: DataFrame) -> DataFrame:
-    """The sets, written in buckets by node: joins on the node then move the other side only."""
-    spark, path = sets.sparkSession, new_table_path(sets.sparkSession, "shingle-sets")
-    name = path.rpartition("/")[2].replace("-", "_")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets.dropDuplicates(["node"]).write.bucketBy(buckets, "node").option("path", path).saveAsTable(name)
-    return spark.table(name)
-
-
 def _may_link(size: str, reach: str, other_size: str, other_reach: str) -> Column:
     return (F.col(reach) >= F.col(other_size) * PERCENT) & (F.col(other_reach) >= F.col(size) * PERCENT)
 
