@@ -10,6 +10,7 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.common import read_documents
 
-#: Session setting with the secret key. Without it, pseudonyms are only as secret as the default in this file.
+#: Session setting with the secret key. A session without one gets a random key, so its pseudonyms link within that session only.
 KEY_SETTING = "spark.tillsight.pseudonymKey"
-DEFAULT_KEY = "tillsight"
 ROUNDS = 8
 
 #: What may be personal, as patterns; numbers must also pass their own validity test.
@@ -38,6 +38,12 @@ _PRINTED_CARD = r"^[ -]?(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{
 _MAY_HOLD = r"@|\+\d|\d[\d./() -]{6}"
 _ANY = "|".join(PATTERNS.values())
 _DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d{2}\.": "dd.MM.yyyy"}
+#: A phone number's country code, with the trunk zero that some write behind it. Codes have one, two or three digits.
+_COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+#: Digits of the longest phone number.
+_LONGEST_PHONE = 15
+#: Areas, groups and serial numbers that a social security number can have, all counted from 1; area 666 is never given out.
+_SOCIAL = (898, 99, 9999)
 #: Days of 400 calendar years, as a product of two bases.
 _CYCLE = (189, 773)
 _CYCLE_START = "1800-01-01"
@@ -139,17 +145,34 @@ def _date(date: Column, key: str) -> Column:
     return result
 
 
+def _phone(phone: Column, key: str) -> Column:
+    """Another number of the same country. Only its digits count, so one number has one pseudonym however it is written."""
+    parts = lambda group: F.regexp_extract(phone, f"^({_COUNTRY})?(.*)$", group)
+    other = F.concat(parts(1), _permute_text(parts(2), key, "phone"))
+    return F.when(F.length(F.regexp_replace(phone, "[^0-9]", "")) <= _LONGEST_PHONE, other).otherwise(phone)
+
+
+def _social(number: Column, key: str) -> Column:
+    """A social security number that can exist gets another such number; any other is not one and stays."""
+    area, group, serial = (F.split(number, "-")[i].cast("int") for i in range(3))
+    digits = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    other = _named(permute(digits, F.array(*map(F.lit, _SOCIAL)), key, "social"), lambda d: F.format_string(
+        "%03d-%02d-%04d", d[0] + F.when(d[0] >= 665, 2).otherwise(1), d[1] + 1, d[2] + 1))
+    return F.when(valid, other).otherwise(number)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value, or the value itself if it proves invalid."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     parts = lambda pattern, group: F.regexp_extract(value, pattern, group)
-    email, phone = r"^(.*)(\.[A-Za-z]+)$", r"^(\+\d{1,3}(?=\D))?(.*)$"
+    email = r"^(.*)(\.[A-Za-z]+)$"
     return (
         F.when(value.contains("@"), F.concat(_permute_text(parts(email, 1), key, "email"), parts(email, 2)))
         .when(is_a("address"), _address(value, key))
         .when(is_a("date"), _date(value, key))
-        .when(is_a("phone"), F.concat(parts(phone, 1), _permute_text(parts(phone, 2), key, "phone")))
-        .when(is_a("social"), _permute_text(value, key, "social"))
+        .when(is_a("phone"), _phone(value, key))
+        .when(is_a("social"), _social(value, key))
         .otherwise(_cards(value, key))
     )
 
@@ -157,7 +180,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced`` beside it.
 
-    Null texts stay null. An input column named ``n_replaced`` is replaced.
+    Null texts stay null. Repeated rows stay repeated, with equal pseudonyms. An input column named ``n_replaced`` is replaced.
     """
     pattern = F.lit(_ANY)
     may_hold = F.col("text").rlike(_MAY_HOLD)
@@ -174,6 +197,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key that the session names, or a random one that it keeps from then on."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms."""
-    return pseudonymise(read_documents(spark, tables_dir).select("doc_id", "text"), spark.conf.get(KEY_SETTING, DEFAULT_KEY))
+    return pseudonymise(read_documents(spark, tables_dir).select("doc_id", "text"), session_key(spark))
