@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillsight.llm.common import read_documents
-from tillsight.llm.hashing import PUNCTUATION, Sieve, Words, hash_words, windows
+from tillsight.llm.hashing import PUNCTUATION, Sieve, Words, hash_words, mix, windows
 from tillsight.session import ship_package, write_table
 from tillsight.sources.tables import read_table
 
@@ -36,6 +36,21 @@ UNITS = "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons
 _NUMBER, _NAME, _UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 
+def whole_numbers(words: Words) -> Words:
+    """The words with numbers such as ``3.50``, ``1,200`` or ``31.12.1999``, which punctuation had parted, put together again."""
+    if not len(words.starts):
+        return words
+    first = words.data[words.starts]
+    number = (first >= 48) & (first <= 57)
+    sign = np.isin(words.data[words.ends[:-1]], list(b".,'")) & (words.starts[1:] == words.ends[:-1] + 1)
+    begins = ~np.concatenate([[False], number[1:] & number[:-1] & sign])
+    heads = np.flatnonzero(begins)
+    place = np.arange(len(begins)) - heads[np.cumsum(begins) - 1]
+    hashes = np.add.reduceat(np.where(place == 0, words.hashes, mix(words.hashes + place.astype(np.uint64))), heads)
+    bounds = np.concatenate([[0], np.cumsum(begins)])[words.bounds]
+    return Words(words.data, hashes, words.starts[heads], words.ends[np.append(heads[1:], len(begins)) - 1], bounds)
+
+
 def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Template hashes of the words, and which of them are slots.
 
@@ -73,7 +88,7 @@ def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, len
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                words = hash_words(part.column(1).to_pylist(), PUNCTUATION, western=True)
+                words = whole_numbers(hash_words(part.column(1).to_pylist(), PUNCTUATION, western=True))
                 hashes, is_slot = template(words)
                 text, sizes, values = words.text_of_word(), np.diff(words.bounds), words.hashes.view(np.int64)
                 for length in lengths:
