@@ -88,19 +88,26 @@ def fit_forest(sample: np.ndarray, neighbours: int = NEIGHBOURS, seed: int = 0)
 
 
 def _best(forest: Forest, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple]:
-    """The k best candidates of each query in a block, ties to smaller ids."""
-    scores = np.where(forest.candidates(queries, rows) & (query_ids[:, None] != ids), queries @ rows.T, -np.inf)
-    for i, own in enumerate(scores):
-        least = np.partition(own, -k)[-k] if len(own) > k else -np.inf
-        chosen = np.flatnonzero((own >= least - 1e-9) & (own > -np.inf))
-        # Summed anew row by row, so that equal vectors get equal scores.
-        exact = (rows[chosen] * queries[i]).sum(axis=1)
-        order = np.lexsort((ids[chosen], -exact))[:k]
-        yield from zip([query_ids[i]] * len(order), ids[chosen][order], exact[order])
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return np.asarray(table.column("embedding").combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
+    """The k best of the rows that each query opens in a block, ties to smaller ids. No other row is scored."""
+    for query_id, query, opened in zip(query_ids, queries, forest.candidates(queries, rows)):
+        own = np.flatnonzero(opened & (ids != query_id))
+        # Summed row by row, so that equal vectors get equal scores.
+        scores = np.einsum("ij,j->i", rows[own], query)
+        if len(own) > k:
+            near = scores >= np.partition(scores, -k)[-k]
+            own, scores = own[near], scores[near]
+        order = np.lexsort((ids[own], -scores))[:k]
+        yield from zip([query_id] * len(order), ids[own][order], scores[order])
+
+
+def _distinct(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a block; a row that is repeated counts once."""
+    ids = table.column("vec_id").to_numpy()
+    vectors = np.asarray(table.column("embedding").combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
+    if len(np.unique(ids)) < len(ids):
+        first = np.unique(np.column_stack([ids.view(np.float64), vectors]).view(np.int64), axis=0, return_index=True)[1]
+        ids, vectors = ids[first], vectors[first]
+    return ids, vectors
 
 
 def usable(vector: Column) -> Column:
@@ -114,7 +121,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -
 
     ``vectors`` holds ``vec_id`` and ``embedding``. Vectors that are null, zero
     or not finite take no part, nor do those of another length than most of the
-    sample. Rows with a query's own id are no neighbours of it.
+    sample. Rows with a query's own id are no neighbours of it. Rows repeated with
+    equal id and vector count once, as queries and as neighbours.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -136,7 +144,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -
     queries = vectors.filter(is_query).withColumn("queries", own(query_blocks, 3)).withColumn("rows", every(row_blocks))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = _best(forest, left.column("vec_id").to_numpy(), _matrix(left), right.column("vec_id").to_numpy(), _matrix(right), k) \
+        found = _best(forest, *_distinct(left), *_distinct(right), k) \
             if left.num_rows and right.num_rows else ()
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
