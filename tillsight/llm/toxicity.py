@@ -1,9 +1,11 @@
 """Score documents for toxicity with a weighted grammar over clauses.
 
-Four small transducers read the words of a clause side by side: one remembers a
+Small transducers read the words of a sentence side by side: one remembers a
 target (someone is addressed or spoken of), one a negation, one reported
-speech, and one writes out insults and threats. Composed into one machine, they
-say of every insult whether it is aimed at somebody, denied or merely quoted.
+speech, one a threat that lacks its target so far, and one writes out insults
+and threats. Composed into one machine, they say of every insult whether it is
+aimed at somebody, denied or merely quoted. Commas, colons and quotation marks
+don't end what they remember.
 What each of these is worth, and which further words and word stems insult, is
 learned from labelled documents.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,10 +41,11 @@ THREATS = "kill hurt destroy strangle stab murder töten umbringen schlagen tuer
 TARGETS = "you your yours he she they him her them u du dein dich ihr sie tu ton toi vous votre él ella tú usted ustedes"
 NEGATIONS = "not never no isn aren wasn don nicht kein keine nie pas jamais aucun nunca jamás"
 REPORTS = "said says wrote called quoted reported alleged sagte schrieb nannte dit écrit appelé dijo escribió llamó"
+WORD_CLASSES = ("other", "insult", "threat", "target", "negation", "report")
 _CLASSES = {word: kind for kind, words in
             (("insult", INSULTS), ("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for word in words.split()}
 
-_CLAUSE = re.compile(r"[^.;:!?,\n]+")
+_CLAUSE = re.compile(r"[^.;!?\n]+")
 _WORD = re.compile(r"\w+")
 
 #: What the machine can say of an insult or threat, with the weight assumed before any label is seen.
@@ -52,27 +56,32 @@ _PRIOR = np.array([-2.0, *OUTPUTS.values(), 0.0])
 
 def memory(kind: str, span: int) -> dict[tuple[int, str], int]:
     """Transitions of a machine that remembers a word of ``kind`` for the next ``span`` words."""
-    table = {(state, word): max(state - 1, 0) for state in range(span + 1) for word in ("other", "insult", "threat", "target", "negation", "report")}
+    table = {(state, word): max(state - 1, 0) for state in range(span + 1) for word in WORD_CLASSES}
     return table | {(state, kind): span for state in range(span + 1)}
 
 
 def compose(**machines: dict[tuple[int, str], int]) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], str | None]]:
-    """One machine out of the three memories: from state and word class to next state and output."""
-    target, negation, report = machines["target"], machines["negation"], machines["report"]
+    """One machine out of the memories: from state and word class to next state and output.
+
+    A threat may name its target before or after it, and is written out once.
+    """
+    target, negation, report, threat = (machines[kind] for kind in ("target", "negation", "report", "threat"))
+    states = [sorted({state for state, _ in machine}) for machine in (target, negation, report, threat)]
     table = {}
-    for (t, word), t_next in target.items():
-        for n in {state for state, _ in negation}:
-            for r in {state for state, _ in report}:
-                said = None
-                if word == "insult":
-                    said = "denied insult" if n else "quoted insult" if r else "aimed insult" if t else "insult"
-                elif word == "threat" and t and not n and not r:
-                    said = "aimed threat"
-                table[(t, n, r), word] = (t_next, negation[n, word], report[r, word]), said
+    for t, n, r, h in product(*states):
+        for word in WORD_CLASSES:
+            said, pending = None, threat[h, word]
+            if word == "insult":
+                said = "denied insult" if n else "quoted insult" if r else "aimed insult" if t else "insult"
+            elif word == "threat" and (n or r):
+                pending = 0
+            elif (word == "threat" and t) or (word == "target" and h):
+                said, pending = "aimed threat", 0
+            table[(t, n, r, h), word] = (target[t, word], negation[n, word], report[r, word], pending), said
     return table
 
 
-GRAMMAR = compose(target=memory("target", 4), negation=memory("negation", 3), report=memory("report", 8))
+GRAMMAR = compose(target=memory("target", 4), negation=memory("negation", 5), report=memory("report", 8), threat=memory("threat", 3))
 
 
 @dataclass(frozen=True)
@@ -105,7 +114,7 @@ class ToxicityModel:
         return [*(sums[name] for name in OUTPUTS), 100 * sum(sums.values()) / (len(words) + 20)]
 
     def _read(self, clause: list[str], sums: Counter[str]) -> None:
-        state = (0, 0, 0)
+        state = (0, 0, 0, 0)
         for word in clause:
             strength = self.strength(word)
             state, said = GRAMMAR[state, "insult" if strength else _CLASSES.get(word, "other")]
@@ -145,7 +154,7 @@ def is_held_out(doc_id: Column) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``doc_id, text, toxic`` of about ``rows`` labelled documents outside the held-out fifth, chosen by hash.
 
-    Copies of a text would make all its words look telling, so one document is kept of those that share their longest word.
+    Copies of a text would make all its words look telling, so of those that share their longest word the one with the smallest id is kept.
     """
     usable = labels.filter(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     share = min(1.0, rows / max(usable.count(), 1))
@@ -153,7 +162,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda word: F.struct(F.length(word), word)))
     return (
         docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-        .withColumn("longest", longest).dropDuplicates(["longest"]).drop("longest")
+        .groupBy(longest.alias("longest")).agg(F.min(F.struct("doc_id", "text", "toxic")).alias("kept")).select("kept.*")
     )
 
 
