@@ -18,7 +18,7 @@ from tillsight.llm.line_dedup import drop_repeated_lines
 from tillsight.llm.mixing import mix_documents
 from tillsight.llm.near_duplicates import near_duplicates
 from tillsight.llm.toxicity import fit_toxicity, score_toxicity
-from tillsight.session import write_table
+from tillsight.session import write_result
 from tillsight.sources.tables import read_table
 
 
@@ -34,14 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that occurred before; ``n_chars`` follows the text."""
-    cleaned = drop_repeated_lines(docs).drop("n_dropped")
+    """Documents without lines that occurred before; ``n_chars`` follows the text. One that keeps no line by this goes."""
+    cleaned = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).drop("n_dropped")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).filter("component_id < doc_id"))
+    """The document with the smallest id of each near-duplicate group. Of rows that repeat with their id and text, one stays."""
+    groups = near_duplicates(docs)
+    kept = _without(docs, groups.filter("component_id < doc_id"))
+    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    return _without(kept, repeated).unionByName(kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, writing each one's result before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    """Apply all stages to the documents in ``sf_dir``, writing each one's result before the next reads it. Only the last one's stays."""
+    def stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES[:-1]:
+            docs = write_result(spark, lambda: stage(spark, docs, sf_dir), f"corpus-{name}")
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return write_result(spark, stages, f"corpus-{STAGES[-1][0]}")
