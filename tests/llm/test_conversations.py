@@ -129,3 +129,14 @@ def test_token_alignment_equals_a_byte_by_byte_one(spark):
             assert got[i].count_sum == sum(n_docs[link] for link in links)
             assert got[i].n_best == sum(n_docs[link] == best[link[0]] for link in links)
     assert plain[5] == plain[6] == ([], "")
+
+
+def test_white_space_at_the_edges_of_texts_is_not_read_together():
+    folder = os.environ["TOKENIZER_DIR"]
+    first = token_alignment.ByteLevelTokens(os.path.join(folder, "byte_bpe_50k.json"))
+    second = token_alignment.PieceTokens(os.path.join(folder, "piece_bpe_32k.model"))
+    texts = ["123 ", "cat", "line\n", "  two", " ", "\u3000wide", "ends  ", "dog"]
+    groups, counts, *_ = token_alignment.Aligner(first, second).align(texts)
+    plain = [plain_alignment(first, second, text) for text in texts]
+    assert groups == [text for _, text in plain]
+    assert counts[:, 3].tolist() == [len(links) for links, _ in plain]

@@ -151,7 +151,9 @@ class Aligner:
             self.known = Known()
         known = self.known
         new = [word for word in dict.fromkeys(words) if word not in known.places]
-        parts = [part for start in range(0, len(new), AT_ONCE) for part in self.read(new[start : start + AT_ONCE])]
+        # White space that ends one text and begins another must not meet: tokenizers join it.
+        apart = [i for i in range(1, len(new)) if i % AT_ONCE == 0 or new[i - 1][-1].isspace() or new[i][1].isspace()]
+        parts = [part for start, end in zip([0, *apart], [*apart, len(new)]) for part in self.read(new[start:end])] if new else []
         known.places.update(zip(new, range(len(known.groups), len(known.groups) + len(new))))
         known.groups.extend(text for groups, _, _ in parts for text in groups)
         known.counts = np.concatenate([known.counts, *[counts for _, counts, _ in parts]], dtype=np.int32)
