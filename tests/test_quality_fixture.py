@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tillsight.operators.quality import calinski_harabasz, davies_bouldin, sampled_silhouette, silhouette
+from tillsight.operators.quality import PARTS, calinski_harabasz, davies_bouldin, sampled_silhouette, silhouette, silhouette_values
 from tillsight.operators.scaling import fit_scaler
 
 
@@ -61,3 +61,15 @@ def test_close_points_far_from_the_origin(spark):
     rows = [(1, [at], [0]), (2, [at + 2e-3], [0]), (3, [at + 6e-3], [1]), (4, [at + 10e-3], [1])]
     pts = spark.createDataFrame(rows, "id long, vec array<double>, labels array<int>")
     assert silhouette(pts, 1).first().silhouette == pytest.approx(0.543056, abs=1e-5)
+
+
+def test_silhouette_sends_points_to_no_more_tasks_when_they_fill_more_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in rng.normal(size=2) + 4 * (i % 3)], [i % 3, i % 2]) for i in range(240)]
+    pts = spark.createDataFrame(rows, "id long, vec array<double>, labels array<int>")
+    many = silhouette_values(pts, 2, 2, block_size=4)
+    assert many.rdd.getNumPartitions() == PARTS
+    key = lambda r: (r.id, r.run)
+    small, whole = sorted(many.collect(), key=key), sorted(silhouette_values(pts, 2, 2).collect(), key=key)
+    assert [key(r) for r in small] == [(i, run) for i in range(240) for run in range(2)]
+    assert [r.s for r in small] == pytest.approx([r.s for r in whole])
