@@ -6,8 +6,10 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fixtures import write_tables
+from tillsight.operators import ranking
 from tillsight.operators.sequences import build_vocabulary, encode_tokens, next_token_windows
 from tillsight.plans import customers, sequences
 
@@ -51,3 +53,10 @@ def test_hot_customer(spark, skewed):
     row = hot_w[hot_w.pos == 150].iloc[0]
     assert list(row.context) == list(enc.filter("customer_id = 11873 and pos >= 100 and pos < 150")
                                      .orderBy("pos").toPandas().token_id)
+
+
+def test_more_lines_make_more_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 100)
+    seqs = sequences.load_sequences(spark, skewed[0])
+    per_task = seqs.groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
+    assert per_task.sum() == 3000 and len(per_task) >= 25 and per_task.max() < 300
