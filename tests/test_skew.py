@@ -60,3 +60,6 @@ def test_more_lines_make_more_tasks(spark, skewed, monkeypatch):
     seqs = sequences.load_sequences(spark, skewed[0])
     per_task = seqs.groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
     assert per_task.sum() == 3000 and len(per_task) >= 25 and per_task.max() < 300
+    ids = seqs.select("customer_id", "pos", F.col("token").cast("int").alias("token_id"))
+    windows = next_token_windows(ids, seq_len=50, chunk=100)
+    assert windows.select(F.spark_partition_id()).distinct().count() >= 15
